@@ -27,9 +27,13 @@ TOKEN_TTL_HOURS = 24
 def validate_token_requests(token_requests: DataFrame) -> DataFrame:
     """Status 400 (not a JSON object, or a bad member type), 417 (empty ip or
     timestamp) or 200 for each distinct request seq; the IP is trimmed."""
-    df = token_requests.dropDuplicates(["seq"])
+    return validate_rows(token_requests.dropDuplicates(["seq"]))
+
+
+def validate_rows(df: DataFrame, keep=()) -> DataFrame:
+    """Row-wise validation without de-duplication (usable on streams)."""
     fields = token_request_fields_udf(F.col("body"))
-    df = df.select("seq", "received_at", fields.alias("_f"))
+    df = df.select("seq", "received_at", fields.alias("_f"), *keep)
     valid = F.coalesce(F.col("_f.valid"), F.lit(False))
     ip = F.when(valid, trim_unicode(F.col("_f.ip")))
     ts = F.when(valid, F.col("_f.ts"))
@@ -49,6 +53,7 @@ def validate_token_requests(token_requests: DataFrame) -> DataFrame:
         ts.alias("client_timestamp"),
         status.cast("int").alias("status"),
         message.alias("message"),
+        *keep,
     )
 
 

@@ -66,9 +66,10 @@ class SnapshotStore:
 
     def write_uncommitted(self, df: DataFrame, kind: str, version: int) -> str:
         path = f"{self.root}/{kind}-{version:08d}-{uuid.uuid4().hex[:8]}"
-        cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
         if kind == "snapshot":
-            df = df.select(*cols)
+            df = df.select(
+                *[F.col(f.name).cast(f.dataType).alias(f.name) for f in self.schema.fields]
+            )
         df.write.mode("errorifexists").parquet(path)
         return path
 
@@ -86,6 +87,28 @@ class SnapshotStore:
         self._record(kind, version, path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def artifact_paths(self, kind: str) -> list:
+        """One committed path per version of an artifact kind, in version order.
+
+        The list is metadata (one entry per saved version), not data.
+        """
+        rows = (
+            self._commits()
+            .filter(F.col("kind") == kind)
+            .groupBy("version")
+            .agg(F.max("path").alias("path"))
+            .orderBy("version")
+            .collect()
+        )
+        return [r["path"] for r in rows]
+
+    def read_all(self, kind: str, schema) -> DataFrame:
+        """Union of every committed version of an artifact kind."""
+        paths = self.artifact_paths(kind)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def read_artifact(self, kind: str, version: int, schema):
         path = self.committed(kind, version)
         if path is None:
