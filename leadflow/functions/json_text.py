@@ -15,6 +15,8 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 # Return types are DataType objects, not DDL text: executors import this
 # module without a session, so nothing here may need one to parse a type.
+# Each UDF is marked non-deterministic so the optimizer never copies it into
+# a pushed-down filter and evaluates it twice per row.
 _STRING = StringType()
 _TOKEN_FIELDS = StructType(
     [
@@ -74,6 +76,9 @@ def json_kind_udf(texts: pd.Series) -> pd.Series:
     return texts.map(json_kind)
 
 
+json_kind_udf = json_kind_udf.asNondeterministic()
+
+
 def _member_text(value):
     """(usable, text) of a member taken as text: strings and numbers only."""
     if value is None:
@@ -116,6 +121,9 @@ def token_request_fields_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["valid", "ip", "ts"], dtype=object)
 
 
+token_request_fields_udf = token_request_fields_udf.asNondeterministic()
+
+
 def _escape_text(s: str) -> str:
     return s.replace("&", "&amp;").replace("<", "&lt;").replace(">", "&gt;")
 
@@ -194,6 +202,9 @@ def lead_xml_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lead_xml)
 
 
+lead_xml_udf = lead_xml_udf.asNondeterministic()
+
+
 def lead_source(text):
     """Id.Source of a lead body when the body and Id are objects and Source a string."""
     if text is None:
@@ -216,6 +227,9 @@ def lead_source_udf(texts: pd.Series) -> pd.Series:
     return texts.map(lead_source)
 
 
+lead_source_udf = lead_source_udf.asNondeterministic()
+
+
 def _python_text(value) -> str:
     """A parsed JSON value printed the way a Python f-string prints it."""
     if value is None:
@@ -257,3 +271,7 @@ def response_fields_udf(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(
         rows, columns=["kind", "status", "has_message", "message"], dtype=object
     )
+
+
+
+response_fields_udf = response_fields_udf.asNondeterministic()
\ No newline at end of file

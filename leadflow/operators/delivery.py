@@ -117,7 +117,7 @@ class RecordedTransport:
     """Answers each call with the recorded response for its key."""
 
     def __init__(self, recorded: DataFrame, key: str):
-        self.recorded = recorded.dropDuplicates([key]).select(key, *RESPONSE_COLUMNS)
+        self.recorded = recorded.select(key, *RESPONSE_COLUMNS).distinct()
         self.key = key
 
     def send(self, requests: DataFrame, key: str, body: str) -> DataFrame:

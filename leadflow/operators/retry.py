@@ -22,6 +22,8 @@ def build_retry_payloads(payloads: DataFrame) -> DataFrame:
 def classify_retry_results(responses: DataFrame, key: str = "request_id") -> DataFrame:
     """Tracking status and stored message for each recorded retry response.
 
+    Repeated responses of an id are identical copies and count once.
+
     Status: a 200 whose body is a JSON object with status "empty" is Empty,
     any other 200 is Success, every other code Failure. Message: timeouts and
     transport errors get fixed texts; an object with a message member gives
@@ -29,7 +31,7 @@ def classify_retry_results(responses: DataFrame, key: str = "request_id") -> Dat
     its unquoted text; anything else the raw body. The message is cut to 1,000
     characters.
     """
-    df = responses.dropDuplicates([key])
+    df = responses.distinct()
     transport_error = F.col("error_kind").isNotNull() | F.col("status_code").isNull()
     code = (
         F.when(F.col("error_kind") == "timeout", F.lit(408))

@@ -27,7 +27,7 @@ TOKEN_TTL_HOURS = 24
 def validate_token_requests(token_requests: DataFrame) -> DataFrame:
     """Status 400 (not a JSON object, or a bad member type), 417 (empty ip or
     timestamp) or 200 for each distinct request seq; the IP is trimmed."""
-    return validate_rows(token_requests.dropDuplicates(["seq"]))
+    return validate_rows(token_requests.distinct())
 
 
 def validate_rows(df: DataFrame, keep=()) -> DataFrame:

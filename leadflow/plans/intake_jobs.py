@@ -35,8 +35,12 @@ class IntakeRun:
 
 
 def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct submissions (repeated rows are identical copies)."""
-    return read_table(spark, tables_dir, "submissions").dropDuplicates(["seq"])
+    """Distinct submissions.
+
+    Repeated rows of a seq are identical copies, so a plain distinct (hash
+    aggregation, reduced map-side) removes them without sorting the log.
+    """
+    return read_table(spark, tables_dir, "submissions").distinct()
 
 
 def authorized(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:

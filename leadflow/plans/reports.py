@@ -93,32 +93,32 @@ def stale_token_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = auth.filter(F.col("auth_result") == "bad_token").select(
         "seq", "client_ip", "auth_token", "received_at"
     )
-    tokens = tj.tokens_table(spark, tables_dir)
-    expired = (
-        bad.join(
-            tokens.select(F.col("ip").alias("_ip"), F.col("token").alias("_tok"), "expires_at"),
-            (F.col("client_ip") == F.col("_ip"))
-            & (F.col("auth_token") == F.col("_tok"))
-            & (F.col("expires_at") <= F.col("received_at")),
+    tokens = tj.tokens_table(spark, tables_dir).select(
+        F.col("token").alias("auth_token"), F.col("ip").alias("_ip"), "expires_at"
+    )
+    # One join on the presented token text (a hash of ip and client time, so
+    # few issuances share it), then one row per submission.
+    same_ip = F.col("_ip") == F.col("client_ip")
+    matches = (
+        bad.join(tokens, "auth_token", "left")
+        .groupBy("seq", "client_ip", "received_at")
+        .agg(
+            F.max(F.when(same_ip & (F.col("expires_at") <= F.col("received_at")), F.col("expires_at"))).alias("_expired_at"),
+            F.max(F.coalesce(F.col("_ip").isNotNull() & ~same_ip, F.lit(False))).alias("_other"),
         )
-        .groupBy("seq")
-        .agg(F.max("expires_at").alias("_expired_at"))
-    )
-    owners = tokens.groupBy(F.col("token").alias("auth_token")).agg(
-        F.min("ip").alias("_min_ip"), F.max("ip").alias("_max_ip")
     )
-    df = bad.join(expired, "seq", "left").join(owners, "auth_token", "left")
-    other = (F.col("_min_ip") != F.col("client_ip")) | (F.col("_max_ip") != F.col("client_ip"))
     cause = (
         F.when(F.col("_expired_at").isNotNull(), "expired")
-        .when(F.coalesce(other, F.lit(False)), "other_ip")
+        .when(F.col("_other"), "other_ip")
         .otherwise("unknown")
     )
     seconds = F.when(
         F.col("_expired_at").isNotNull(),
         F.timestamp_diff("SECOND", F.col("_expired_at"), F.col("received_at")),
     )
-    return df.select("seq", "client_ip", cause.alias("cause"), seconds.cast("bigint").alias("expired_seconds"))
+    return matches.select(
+        "seq", "client_ip", cause.alias("cause"), seconds.cast("bigint").alias("expired_seconds")
+    )
 
 
 def token_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def delivery_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def downstream_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery calls by (status_code, error_kind) with successes and share."""
-    recorded = read_table(spark, tables_dir, "delivery_responses").dropDuplicates(["seq"])
+    recorded = read_table(spark, tables_dir, "delivery_responses")
     accepted = ij.authorized(spark, tables_dir).filter(F.col("auth_result").isin(itk.ACCEPTED))
     calls = accepted.select("seq").join(recorded, "seq")
     judged = calls.join(itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES), "seq")

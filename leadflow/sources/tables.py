@@ -19,7 +19,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = schemas.TABLES[name]
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
-
-def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key for logs whose repeated rows are identical copies."""
-    return df.dropDuplicates([key])
