@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.json_text import token_request_fields_udf
 from leadflow.functions.text import null_or_empty, trim_unicode
+from leadflow.operators import token_jumps as jumps
+from leadflow.sources.workspace import cut_lineage
 
 TOKEN_TTL_HOURS = 24
 
@@ -122,8 +124,18 @@ def latest_prior_tokens(prior: DataFrame) -> DataFrame:
     return prior.groupBy("ip").agg(best.alias("_t")).select("ip", "_t.*")
 
 
+# An IP with more valid requests than this is issued tokens by the parallel
+# method; others by the ordered fold, one task per IP group.
+HOT_IP_ROWS = 1_000_000
+
+
 def token_chain(
-    valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None, partitions: int = None
+    valid: DataFrame,
+    ttl_hours: float = TOKEN_TTL_HOURS,
+    prior: DataFrame = None,
+    partitions: int = None,
+    method: str = "auto",
+    hot_rows: int = HOT_IP_ROWS,
 ) -> DataFrame:
     """Decide every valid request in (received_at, seq) order per IP.
 
@@ -134,6 +146,75 @@ def token_chain(
     Returns one row per request: the token it receives (issued by it or an
     earlier request), its issuance and expiry, and whether it issued.
 
+    ``method``: "fold" streams each IP's requests through one task in order;
+    "jump" is parallel within an IP (see ``token_jumps``); "auto" counts the
+    requests per IP (a partial aggregation) and sends IPs with more than
+    ``hot_rows`` requests to "jump" and the rest to "fold". The list of such
+    IPs has at most rows / hot_rows entries, which bounds its broadcast.
+    """
+    if method == "fold":
+        return _fold_chain(valid, ttl_hours, prior, partitions)
+    if method == "jump":
+        return _jump_chain(valid, ttl_hours, prior)
+    if method != "auto":
+        raise ValueError(f"unknown method {method!r}")
+    valid = cut_lineage(valid.select("seq", "ip", "received_at", "client_timestamp"))
+    hot = valid.groupBy("ip").count().filter(F.col("count") > hot_rows).select("ip")
+    hot = cut_lineage(hot)
+    if hot.isEmpty():
+        return _fold_chain(valid, ttl_hours, prior, partitions)
+    hot = F.broadcast(hot)
+    cold_prior = hot_prior = None
+    if prior is not None:
+        cold_prior = prior.join(hot, "ip", "left_anti")
+        hot_prior = prior.join(hot, "ip", "left_semi")
+    return _fold_chain(valid.join(hot, "ip", "left_anti"), ttl_hours, cold_prior, partitions).unionByName(
+        _jump_chain(valid.join(hot, "ip", "left_semi"), ttl_hours, hot_prior)
+    )
+
+
+def _jump_chain(valid: DataFrame, ttl_hours: float, prior: DataFrame) -> DataFrame:
+    ttl = dt.timedelta(hours=ttl_hours)
+    reqs = valid.select("ip", F.col("received_at").alias("t"), "seq", "client_timestamp")
+    if prior is not None:
+        seeds = latest_prior_tokens(prior)
+    else:
+        seeds = valid.sparkSession.createDataFrame(
+            [], "ip string, token string, issued_at timestamp_ntz, expires_at timestamp_ntz, seq bigint"
+        )
+    issuing = jumps.issuing_requests(reqs.select("ip", "t", "seq"), seeds.select("ip", "expires_at"), ttl)
+    life = F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
+    issuances = reqs.join(issuing, "seq").select(
+        "ip",
+        F.col("t").alias("issued_at"),
+        (F.col("t") + life).alias("expires_at"),
+        F.col("seq").alias("issuer_seq"),
+        token_text(F.col("ip"), F.col("client_timestamp")).alias("token"),
+        F.lit(False).alias("seeded"),
+    ).unionByName(
+        seeds.select(
+            "ip", "issued_at", "expires_at", F.col("seq").alias("issuer_seq"), "token",
+            F.lit(True).alias("seeded"),
+        )
+    )
+    assigned = jumps.assign_tokens(reqs.select("ip", "t", "seq"), issuances, ttl, carry=["seeded"])
+    return reqs.join(assigned, "seq").select(
+        "seq",
+        "ip",
+        F.col("t").alias("received_at"),
+        "issued_at",
+        "expires_at",
+        "issuer_seq",
+        (~F.col("seeded") & (F.col("issuer_seq") == F.col("seq"))).alias("issues"),
+        "token",
+    )
+
+
+def _fold_chain(
+    valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None, partitions: int = None
+) -> DataFrame:
+    """The ordered fold: IP-partitioned, sorted rows streamed through mapInPandas.
+
     The rows are hash-partitioned by IP and sorted within partitions; the fold
     then streams through each partition holding one IP's state at a time.
     """

@@ -148,3 +148,40 @@ def test_active_tokens_one_per_ip(spark, tables):
     active = token_jobs.active_tokens(spark, tables)
     assert active.count() == active.select("ip").distinct().count()
     assert all(r["cache_key"] == f"fbsl-{r['ip']}-token" for r in active.collect())
+
+
+def _valid(spark, rows):
+    return spark.createDataFrame(rows, "seq bigint, ip string, received_at timestamp_ntz, client_timestamp string")
+
+
+@pytest.mark.parametrize("method", ["fold", "jump"])
+def test_methods_on_ties_and_exact_expiry(spark, method):
+    day = dt.timedelta(hours=24)
+    rows = [
+        (5, "a", T0, "x"), (3, "a", T0, "y"),            # same instant: seq 3 first
+        (7, "a", T0 + day, "z"),                          # exactly at expiry: issues
+        (8, "a", T0 + day, "w"),                          # same instant: hit
+        (9, "a", T0 + 2 * day - dt.timedelta(microseconds=1), "v"),  # still live
+        (1, "b", T0 + dt.timedelta(hours=3), "u"),
+    ]
+    chain = {r["seq"]: r for r in tok.token_chain(_valid(spark, rows), method=method).collect()}
+    assert {s for s, r in chain.items() if r["issues"]} == {3, 7, 1}
+    assert chain[5]["issuer_seq"] == 3 and chain[8]["issuer_seq"] == 7 and chain[9]["issuer_seq"] == 7
+
+
+def test_parallel_method_matches_fold(spark, data_root):
+    from leadflow.plans import token_jobs
+
+    tables = f"{data_root}/sf0.01"
+    valid = tok.valid_requests(token_jobs.validated_requests(spark, tables))
+    key = lambda r: tuple("" if v is None else str(v) for v in r)
+    fold = sorted(map(tuple, tok.token_chain(valid, method="fold").collect()), key=key)
+    jump = sorted(map(tuple, tok.token_chain(valid, method="jump").collect()), key=key)
+    mixed = sorted(map(tuple, tok.token_chain(valid, method="auto", hot_rows=5).collect()), key=key)
+    assert fold == jump == mixed
+    cut = F.lit(token_jobs.INCREMENTAL_CUTOFF).cast("timestamp_ntz")
+    first = tok.issue_tokens(tok.token_chain(valid.filter(F.col("received_at") < cut), method="fold"))
+    later = valid.filter(F.col("received_at") >= cut)
+    a = sorted(map(tuple, tok.token_chain(later, prior=first, method="fold").collect()), key=key)
+    b = sorted(map(tuple, tok.token_chain(later, prior=first, method="jump").collect()), key=key)
+    assert a == b
