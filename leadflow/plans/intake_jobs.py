@@ -22,7 +22,7 @@ from leadflow.plans.settings import (
 from leadflow.plans.token_jobs import tokens_table
 from leadflow.sources import queue as q
 from leadflow.sources.tables import read_table
-from leadflow.sources.workspace import new_run_dir, persist
+from leadflow.sources.workspace import cut_lineage, new_run_dir, persist
 
 
 @dataclass
@@ -43,10 +43,10 @@ def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "submissions").distinct()
 
 
-def authorized(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
+def authorized(spark: SparkSession, tables_dir: str, keep=(), tokens: DataFrame = None) -> DataFrame:
     return itk.authorize_submissions(
         submissions(spark, tables_dir),
-        tokens_table(spark, tables_dir),
+        tokens if tokens is not None else tokens_table(spark, tables_dir),
         client_id_key(spark),
         RETRY_PARAM,
         keep=keep,
@@ -71,7 +71,8 @@ def process(
     answers, the outcomes table and the envelopes, which are then appended to
     the failure queue at run_dir/queue.
     """
-    auth = itk.authorize_submissions(subs, tokens, key, param, keep=["body"])
+    # Authorisation feeds both delivery and routing: computed once.
+    auth = cut_lineage(itk.authorize_submissions(subs, tokens, key, param, keep=["body"]))
     accepted = auth.filter(F.col("auth_result").isin(itk.ACCEPTED))
     answers = post_leads(itk.render_lead_xml(accepted), transport, f"{run_dir}/delivery_answers")
     deliveries = itk.classify_deliveries(answers, success_codes)

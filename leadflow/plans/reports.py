@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from leadflow.functions.json_text import json_kind_udf, lead_source_udf
 from leadflow.functions.text import null_or_empty
 from leadflow.operators import intake as itk
-from leadflow.operators import tokens as tok
 from leadflow.plans import intake_jobs as ij
 from leadflow.plans import token_jobs as tj
 from leadflow.plans.settings import DEFAULT_SUCCESS_CODES, RETRY_PARAM, client_id_key
 from leadflow.sources.tables import read_table
+from leadflow.sources.workspace import cut_lineage
 
 
 def _day(col="received_at"):
@@ -23,13 +23,18 @@ def _day(col="received_at"):
     return F.to_date(F.col(col)).alias("day")
 
 
-def _routes(spark, tables_dir, keep=()) -> DataFrame:
+def _tokens(spark, tables_dir) -> DataFrame:
+    """The tokens table, computed once for a report that reads it twice."""
+    return cut_lineage(tj.tokens_table(spark, tables_dir))
+
+
+def _routes(spark, tables_dir, keep=(), tokens: DataFrame = None) -> DataFrame:
     """Route of every submission from the recorded answers (no side effects)."""
     recorded = read_table(spark, tables_dir, "delivery_responses")
     deliveries = itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES).join(
         recorded.select("seq", "queue_error"), "seq"
     )
-    auth = ij.authorized(spark, tables_dir, keep=keep)
+    auth = ij.authorized(spark, tables_dir, keep=keep, tokens=tokens)
     return itk.route_submissions(auth, deliveries, keep=["client_ip", "is_retry", *keep])
 
 
@@ -45,18 +50,16 @@ def bypass_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client IP: token requests, tokens, submissions and their outcomes."""
     validated = tj.validated_requests(spark, tables_dir)
-    chain = tok.token_chain(tok.valid_requests(validated))
+    tokens = _tokens(spark, tables_dir)
     none = F.lit(None).cast("string")
     tagged = (
         validated.filter(F.col("status") == 200)
         .select("ip", F.lit("request").alias("k"), none.alias("auth"), none.alias("route"))
         .unionByName(
-            chain.filter(F.col("issues")).select(
-                "ip", F.lit("token").alias("k"), none.alias("auth"), none.alias("route")
-            )
+            tokens.select("ip", F.lit("token").alias("k"), none.alias("auth"), none.alias("route"))
         )
         .unionByName(
-            _routes(spark, tables_dir)
+            _routes(spark, tables_dir, tokens=tokens)
             .filter(F.col("client_ip").isNotNull())
             .select(
                 F.col("client_ip").alias("ip"),
@@ -89,13 +92,12 @@ def top_clients(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
 
 def stale_token_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why a presented token was refused: expired, another client's, or unknown."""
-    auth = ij.authorized(spark, tables_dir, keep=["auth_token"])
+    issued = _tokens(spark, tables_dir)
+    auth = ij.authorized(spark, tables_dir, keep=["auth_token"], tokens=issued)
     bad = auth.filter(F.col("auth_result") == "bad_token").select(
         "seq", "client_ip", "auth_token", "received_at"
     )
-    tokens = tj.tokens_table(spark, tables_dir).select(
-        F.col("token").alias("auth_token"), F.col("ip").alias("_ip"), "expires_at"
-    )
+    tokens = issued.select(F.col("token").alias("auth_token"), F.col("ip").alias("_ip"), "expires_at")
     # One join on the presented token text (a hash of ip and client time, so
     # few issuances share it), then one row per submission.
     same_ip = F.col("_ip") == F.col("client_ip")
@@ -155,10 +157,10 @@ def downstream_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.withColumn("share", (F.col("calls") / total).cast("double"))
 
 
-def _ok_with_token(spark, tables_dir) -> DataFrame:
+def _ok_with_token(spark, tables_dir, tokens: DataFrame = None) -> DataFrame:
     auth = itk.authorize_submissions(
         ij.submissions(spark, tables_dir),
-        tj.tokens_table(spark, tables_dir),
+        tokens if tokens is not None else tj.tokens_table(spark, tables_dir),
         client_id_key(spark),
         RETRY_PARAM,
         with_token=True,
@@ -173,8 +175,9 @@ def token_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     a token's interval are exactly those that matched it: an equi-join on
     (ip, issued_at) replaces a range join.
     """
+    tokens = _tokens(spark, tables_dir)
     uses = (
-        _ok_with_token(spark, tables_dir)
+        _ok_with_token(spark, tables_dir, tokens)
         .groupBy(F.col("client_ip").alias("ip"), F.col("token_issued_at").alias("issued_at"))
         .agg(
             F.count_distinct("seq").alias("ok_submissions"),
@@ -182,7 +185,6 @@ def token_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.max("received_at").alias("last_use"),
         )
     )
-    tokens = tj.tokens_table(spark, tables_dir)
     return tokens.join(uses, ["ip", "issued_at"], "left").select(
         "ip",
         "issued_at",

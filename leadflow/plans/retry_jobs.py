@@ -20,7 +20,7 @@ from leadflow.plans import failure_queue as fq
 from leadflow.plans.retry import new_tracking_store, retry_requests, run_retry_pass, settle
 from leadflow.plans.settings import REPLAY_NOW
 from leadflow.sources.tables import read_table
-from leadflow.sources.workspace import new_run_dir
+from leadflow.sources.workspace import new_run_dir, persist
 
 
 class PassInterrupted(Exception):
@@ -42,7 +42,7 @@ def _registered(spark, tables_dir, now=REPLAY_NOW) -> DataFrame:
 
 def _start_pass(spark, tables_dir, name):
     run = new_run_dir(spark, name)
-    leads, _ = fq.ingest_leads(fq.scan_queue(spark, tables_dir), f"{run}/ingest")
+    leads = persist(env.extract_leads(fq.scan_queue(spark, tables_dir)), f"{run}/leads")
     store = new_tracking_store(spark, f"{run}/tracking", _tracking(spark, tables_dir))
     return run, leads, store
 

@@ -22,37 +22,36 @@ class SnapshotStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self._log = None
 
     # -- commit log -----------------------------------------------------------
-    def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
-        except AnalysisException:
-            return self.spark.createDataFrame([], _COMMIT_SCHEMA)
+    def _entries(self) -> list:
+        """The commit log, read once per store object and kept current.
+
+        It is metadata (one small row per commit), and the store has a single
+        writer, so later lookups need no Spark job.
+        """
+        if self._log is None:
+            try:
+                df = self.spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+                self._log = [(r["kind"], r["version"], r["path"]) for r in df.collect()]
+            except AnalysisException:
+                self._log = []
+        return self._log
 
     def _record(self, kind: str, version: int, path: str) -> None:
         row = self.spark.createDataFrame([(kind, version, path)], _COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self._entries().append((kind, version, path))
 
     def committed(self, kind: str, version: int):
         """Path of a committed artifact, or None."""
-        rows = (
-            self._commits()
-            .filter((F.col("kind") == kind) & (F.col("version") == version))
-            .select("path")
-            .limit(1)
-            .collect()
-        )
-        return rows[0]["path"] if rows else None
+        paths = [p for k, v, p in self._entries() if k == kind and v == version]
+        return max(paths) if paths else None
 
     def latest_version(self):
-        rows = (
-            self._commits()
-            .filter(F.col("kind") == "snapshot")
-            .agg(F.max("version").alias("v"))
-            .collect()
-        )
-        return rows[0]["v"] if rows else None
+        versions = [v for k, v, _ in self._entries() if k == "snapshot"]
+        return max(versions) if versions else None
 
     # -- snapshots ------------------------------------------------------------
     def read(self, version=None) -> DataFrame:
@@ -88,19 +87,12 @@ class SnapshotStore:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def artifact_paths(self, kind: str) -> list:
-        """One committed path per version of an artifact kind, in version order.
-
-        The list is metadata (one entry per saved version), not data.
-        """
-        rows = (
-            self._commits()
-            .filter(F.col("kind") == kind)
-            .groupBy("version")
-            .agg(F.max("path").alias("path"))
-            .orderBy("version")
-            .collect()
-        )
-        return [r["path"] for r in rows]
+        """One committed path per version of an artifact kind, in version order."""
+        best = {}
+        for k, v, p in self._entries():
+            if k == kind:
+                best[v] = max(best.get(v, p), p)
+        return [best[v] for v in sorted(best)]
 
     def read_all(self, kind: str, schema) -> DataFrame:
         """Union of every committed version of an artifact kind."""
