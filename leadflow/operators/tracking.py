@@ -161,6 +161,14 @@ def recent_requests(tracking: DataFrame, n: int = 10) -> DataFrame:
     The top n is taken per task before anything moves (TakeOrderedAndProject);
     only n rows are numbered.
     """
-    order = [F.col("create_ts").desc(), F.col("request_id").asc(), F.col("updated_ts").desc()]
+    # Remaining columns break full ties, so the numbering is deterministic.
+    order = [
+        F.col("create_ts").desc(),
+        F.col("request_id").asc(),
+        F.col("updated_ts").desc(),
+        F.col("retry_count").asc_nulls_first(),
+        F.col("last_retry_status").asc_nulls_first(),
+        F.col("last_response").asc_nulls_first(),
+    ]
     top = tracking.select(*TRACKING_COLUMNS).orderBy(*order).limit(n)
     return top.withColumn("position", F.row_number().over(Window.orderBy(*order)))

@@ -25,6 +25,22 @@ from leadflow.sources.tables import read_table
 from leadflow.sources.workspace import cut_lineage, new_run_dir, persist
 
 
+# Reference SQL (over a view named delivery_responses) for
+# classify_deliveries with the default success codes {100}.
+CLASSIFY_DELIVERIES_SQL = """
+SELECT seq,
+       coalesce(error_kind IS NULL AND status_code = 100, false) AS is_success,
+       CASE
+         WHEN error_kind IS NULL AND status_code = 100 THEN ''
+         WHEN error_kind = 'timeout' THEN 'Status code: 500, Response: Timeout Exception on calling API'
+         WHEN error_kind = 'connection' THEN 'Status code: 500, Response: HttpRequest Exception on calling API'
+         WHEN error_kind IS NOT NULL THEN coalesce(error, '')
+         ELSE 'Status code: ' || coalesce(CAST(status_code AS VARCHAR), '') || ', Response: ' || coalesce(body, '')
+       END AS detail
+FROM delivery_responses
+"""
+
+
 @dataclass
 class IntakeRun:
     outcomes: DataFrame

@@ -23,6 +23,62 @@ from leadflow.sources.tables import read_table
 from leadflow.sources.workspace import new_run_dir, persist
 
 
+# Reference SQL (standard SQL over a view named lead_tracking) for the
+# tracking reports below; the tests run it in DuckDB and compare.
+ELIGIBLE_RETRIES_SQL = """
+SELECT request_id, retry_count, last_retry_status, create_ts
+FROM lead_tracking
+WHERE retry_count < 4 AND last_retry_status <> 'Success'
+"""
+
+EXHAUSTED_REQUESTS_SQL = """
+SELECT request_id, retry_count, last_retry_status, last_response, updated_ts
+FROM lead_tracking
+WHERE retry_count >= 4 AND last_retry_status IS NOT NULL AND last_retry_status <> 'Success'
+"""
+
+RECENT_REQUESTS_SQL = """
+SELECT request_id, retry_count, last_retry_status, last_response, create_ts, updated_ts,
+       row_number() OVER (ORDER BY create_ts DESC, request_id ASC, updated_ts DESC,
+                          retry_count ASC NULLS FIRST, last_retry_status ASC NULLS FIRST,
+                          last_response ASC NULLS FIRST) AS position
+FROM lead_tracking
+ORDER BY position
+LIMIT 10
+"""
+
+RETRY_ORDER_SQL = """
+SELECT request_id, retry_count, last_retry_status, create_ts,
+       row_number() OVER (ORDER BY create_ts, request_id, retry_count,
+                          last_retry_status ASC NULLS FIRST) AS position
+FROM lead_tracking
+WHERE retry_count < 4 AND last_retry_status <> 'Success'
+"""
+
+TRACKING_STATUS_SUMMARY_SQL = """
+SELECT retry_count, last_retry_status, count(*) AS rows,
+       coalesce(retry_count < 4 AND last_retry_status <> 'Success', false) AS eligible
+FROM lead_tracking
+GROUP BY retry_count, last_retry_status
+"""
+
+VALIDATE_TRACKING_SQL = """
+WITH t AS (
+  SELECT *, count(*) OVER (PARTITION BY request_id) AS copies FROM lead_tracking
+)
+SELECT request_id, create_ts, 'duplicate_id' AS rule FROM t WHERE copies > 1
+UNION ALL SELECT request_id, create_ts, 'null_count' FROM t WHERE retry_count IS NULL
+UNION ALL SELECT request_id, create_ts, 'null_status' FROM t WHERE last_retry_status IS NULL
+UNION ALL SELECT request_id, create_ts, 'count_out_of_range' FROM t
+  WHERE retry_count IS NOT NULL AND retry_count NOT BETWEEN 0 AND 4
+UNION ALL SELECT request_id, create_ts, 'unknown_status' FROM t
+  WHERE last_retry_status IS NOT NULL AND last_retry_status NOT IN ('', 'Success', 'Empty', 'Failure')
+UNION ALL SELECT request_id, create_ts, 'status_count_mismatch' FROM t
+  WHERE (retry_count = 0 AND last_retry_status <> '') OR (retry_count > 0 AND last_retry_status = '')
+UNION ALL SELECT request_id, create_ts, 'time_order' FROM t WHERE updated_ts < create_ts
+"""
+
+
 class PassInterrupted(Exception):
     """Raised to stop a pass between its attempt log and its snapshot."""
 
@@ -62,7 +118,12 @@ def recent_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def retry_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The backlog oldest first, numbered in parallel (no single-task window)."""
     eligible = trk.eligible_retries(_tracking(spark, tables_dir))
-    order = [F.col("create_ts").asc(), F.col("request_id").asc(), F.col("retry_count").asc()]
+    order = [
+        F.col("create_ts").asc(),
+        F.col("request_id").asc(),
+        F.col("retry_count").asc(),
+        F.col("last_retry_status").asc_nulls_first(),
+    ]
     return with_global_position(eligible, order).select(
         "request_id", "retry_count", "last_retry_status", "create_ts", "position"
     )
