@@ -25,13 +25,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.sources.workspace import cut_lineage
-
-_EPOCH = dt.datetime(1970, 1, 1)
+from leadflow.functions.time import micros_since_epoch
 
 
 def _bucket(col, width: dt.timedelta):
     """Index of the width-sized time bucket of a timestamp_ntz value."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), col)
+    micros = micros_since_epoch(col)
     return F.floor(micros / int(width.total_seconds() * 1_000_000))
 
 

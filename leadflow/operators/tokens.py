@@ -22,6 +22,7 @@ from leadflow.functions.json_text import token_request_fields_udf
 from leadflow.functions.text import null_or_empty, trim_unicode
 from leadflow.operators import token_jumps as jumps
 from leadflow.sources.workspace import cut_lineage
+from leadflow.functions.time import ntz_literal
 
 TOKEN_TTL_HOURS = 24
 
@@ -269,7 +270,7 @@ def answer_token_requests(validated: DataFrame, chain: DataFrame) -> DataFrame:
 
 def active_tokens(tokens: DataFrame, as_of) -> DataFrame:
     """Tokens live at as_of with their cache key 'fbsl-<ip>-token'."""
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = ntz_literal(as_of)
     live = (F.col("issued_at") <= at) & (at < F.col("expires_at"))
     return tokens.filter(live).select(
         F.concat(F.lit("fbsl-"), F.col("ip"), F.lit("-token")).alias("cache_key"),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadflow.schemas import TRACKING_COLUMNS
+from leadflow.functions.time import ntz_literal
 
 MAX_RETRIES = 4
 SUCCESS = "Success"
@@ -20,9 +21,7 @@ KNOWN_STATUSES = ["", "Success", "Empty", "Failure"]
 
 
 def _ts(value) -> F.Column:
-    if isinstance(value, str):
-        value = dt.datetime.fromisoformat(value)
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 def eligibility(max_retries: int = MAX_RETRIES) -> F.Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.json_text import json_kind_udf, lead_source_udf
 from leadflow.functions.text import null_or_empty
+from leadflow.functions.time import micros_between
 from leadflow.operators import intake as itk
 from leadflow.plans import intake_jobs as ij
 from leadflow.plans import token_jobs as tj
@@ -116,7 +117,7 @@ def stale_token_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     seconds = F.when(
         F.col("_expired_at").isNotNull(),
-        F.timestamp_diff("SECOND", F.col("_expired_at"), F.col("received_at")),
+        F.floor(micros_between(F.col("_expired_at"), F.col("received_at")) / 1_000_000),
     )
     return matches.select(
         "seq", "client_ip", cause.alias("cause"), seconds.cast("bigint").alias("expired_seconds")
@@ -198,7 +199,7 @@ def token_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_token_age_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily p50/p90/p99 of token age (seconds) at an accepted submission."""
     ok = _ok_with_token(spark, tables_dir)
-    age = F.timestamp_diff("MICROSECOND", F.col("token_issued_at"), F.col("received_at")) / 1e6
+    age = micros_between(F.col("token_issued_at"), F.col("received_at")) / 1e6
     q = F.percentile_approx(age, [0.5, 0.9, 0.99], 10000)
     return (
         ok.groupBy(_day())

@@ -21,6 +21,7 @@ from leadflow.plans.retry import new_tracking_store, retry_requests, run_retry_p
 from leadflow.plans.settings import REPLAY_NOW
 from leadflow.sources.tables import read_table
 from leadflow.sources.workspace import new_run_dir, persist
+from leadflow.functions.time import micros_between, ntz_literal
 
 
 # Reference SQL (standard SQL over a view named lead_tracking) for the
@@ -190,14 +191,12 @@ def retry_backlog_age(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> D
     payloads = fq.latest_payloads(spark, tables_dir).select(
         "request_id", F.lit(True).alias("_has_lead")
     )
-    now_col = F.lit(now).cast("timestamp_ntz")
-    seconds = F.unix_timestamp(now_col.cast("timestamp")) - F.unix_timestamp(
-        F.col("create_ts").cast("timestamp")
-    )
+    now_col = ntz_literal(now)
+    micros = micros_between(F.col("create_ts"), now_col)
     has = F.coalesce(F.col("_has_lead"), F.lit(False))
     return (
         eligible.join(payloads, "request_id", "left")
-        .withColumn("age_days", F.floor(seconds / 86400).cast("int"))
+        .withColumn("age_days", F.floor(micros / 86_400_000_000).cast("int"))
         .groupBy("age_days")
         .agg(
             F.count(F.lit(1)).alias("eligible"),

@@ -9,6 +9,7 @@ from leadflow.operators import tokens as tok
 from leadflow.plans.settings import TOKEN_TTL_HOURS
 from leadflow.sources.tables import read_table
 from leadflow.sources.workspace import new_run_dir, persist
+from leadflow.functions.time import ntz_literal
 
 # Moment at which the live-token listing is taken, and the boundary between
 # two runs of incremental issuance, for the recorded March 2025 logs.
@@ -57,7 +58,7 @@ def issue_tokens_incremental(
     """
     run = new_run_dir(spark, "tokens-incremental")
     valid = tok.valid_requests(validated_requests(spark, tables_dir))
-    at = F.lit(cutoff).cast("timestamp_ntz")
+    at = ntz_literal(cutoff)
     first = persist(
         tok.issue_tokens(tok.token_chain(valid.filter(F.col("received_at") < at))),
         f"{run}/run-1/tokens",

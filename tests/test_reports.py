@@ -101,3 +101,16 @@ def test_estimates_within_tolerance(spark, tables01):
 def test_backlog_age_law(spark, tables01):
     for r in retry_jobs.retry_backlog_age(spark, tables01).collect():
         assert r["eligible"] == r["with_payload"] + r["orphans"]
+
+
+def test_backlog_age_is_floor_of_exact_days(spark, tables01):
+    registered = retry_jobs.register_requests(spark, tables01).collect()
+    now = retry_jobs.REPLAY_NOW
+    eligible = {}
+    for r in registered:
+        if r["retry_count"] is not None and r["last_retry_status"] is not None and r["retry_count"] < 4 \
+                and r["last_retry_status"] != "Success":
+            eligible[r["request_id"]] = min(eligible.get(r["request_id"], r["create_ts"]), r["create_ts"])
+    expect = Counter(int((now - ts).total_seconds() // 86400) for ts in eligible.values())
+    got = {r["age_days"]: r["eligible"] for r in retry_jobs.retry_backlog_age(spark, tables01).collect()}
+    assert got == dict(expect)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.json_text import token_request_fields
+from leadflow.functions.time import ntz_literal
 from leadflow.operators import tokens as tok
 
 T0 = dt.datetime(2025, 3, 3)
@@ -137,7 +138,7 @@ def test_incremental_equals_whole_run(spark, tables):
     second = {tuple(r) for r in token_jobs.issue_tokens_incremental(spark, tables).collect()}
     whole = {
         tuple(r) for r in token_jobs.tokens_table(spark, tables)
-        .filter(F.col("issued_at") >= F.lit(cutoff).cast("timestamp_ntz")).collect()
+        .filter(F.col("issued_at") >= ntz_literal(cutoff)).collect()
     }
     assert second == whole and whole
 
@@ -179,7 +180,7 @@ def test_parallel_method_matches_fold(spark, data_root):
     jump = sorted(map(tuple, tok.token_chain(valid, method="jump").collect()), key=key)
     mixed = sorted(map(tuple, tok.token_chain(valid, method="auto", hot_rows=5).collect()), key=key)
     assert fold == jump == mixed
-    cut = F.lit(token_jobs.INCREMENTAL_CUTOFF).cast("timestamp_ntz")
+    cut = ntz_literal(token_jobs.INCREMENTAL_CUTOFF)
     first = tok.issue_tokens(tok.token_chain(valid.filter(F.col("received_at") < cut), method="fold"))
     later = valid.filter(F.col("received_at") >= cut)
     a = sorted(map(tuple, tok.token_chain(later, prior=first, method="fold").collect()), key=key)
