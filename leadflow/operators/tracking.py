@@ -24,15 +24,23 @@ def _ts(value) -> F.Column:
     return ntz_literal(value)
 
 
+def eligible_condition(max_retries: int = MAX_RETRIES) -> F.Column:
+    """Due for another attempt; NULL when the count or status is NULL.
+
+    Used bare in filters (where NULL drops the row) so the comparison can be
+    pushed down to the Parquet scan.
+    """
+    return (F.col("retry_count") < max_retries) & (F.col("last_retry_status") != SUCCESS)
+
+
 def eligibility(max_retries: int = MAX_RETRIES) -> F.Column:
-    """Due for another attempt; NULL count or status makes it false."""
-    cond = (F.col("retry_count") < max_retries) & (F.col("last_retry_status") != SUCCESS)
-    return F.coalesce(cond, F.lit(False))
+    """Due for another attempt as a boolean; NULL count or status makes it false."""
+    return F.coalesce(eligible_condition(max_retries), F.lit(False))
 
 
 def eligible_retries(tracking: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Rows due for another delivery attempt (the filter reaches the scan)."""
-    return tracking.filter(eligibility(max_retries)).select(
+    return tracking.filter(eligible_condition(max_retries)).select(
         "request_id", "retry_count", "last_retry_status", "create_ts"
     )
 

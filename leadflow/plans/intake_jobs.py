@@ -50,18 +50,28 @@ class IntakeRun:
     queue_path: str
 
 
-def submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct submissions.
+# Submission columns the authorisation step reads.
+AUTH_COLUMNS = ["seq", "received_at", "query", "auth_token", "auth_id"]
 
-    Repeated rows of a seq are identical copies, so a plain distinct (hash
-    aggregation, reduced map-side) removes them without sorting the log.
+
+def submissions(spark: SparkSession, tables_dir: str, columns=None) -> DataFrame:
+    """Distinct submissions, projected to ``columns`` (default: all).
+
+    Repeated rows of a seq are identical copies, so projecting first and then
+    taking a plain distinct gives one row per seq: a hash aggregation reduced
+    map-side, with no sort, that only reads and shuffles the columns needed
+    (the large body column stays behind unless asked for).
     """
-    return read_table(spark, tables_dir, "submissions").distinct()
+    df = read_table(spark, tables_dir, "submissions")
+    if columns:
+        df = df.select(*columns)
+    return df.distinct()
 
 
 def authorized(spark: SparkSession, tables_dir: str, keep=(), tokens: DataFrame = None) -> DataFrame:
+    columns = AUTH_COLUMNS + [c for c in keep if c not in AUTH_COLUMNS]
     return itk.authorize_submissions(
-        submissions(spark, tables_dir),
+        submissions(spark, tables_dir, columns),
         tokens if tokens is not None else tokens_table(spark, tables_dir),
         client_id_key(spark),
         RETRY_PARAM,
@@ -118,15 +128,17 @@ def run_recorded(spark: SparkSession, tables_dir: str) -> IntakeRun:
 
 
 def tag_retry_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itk.tag_retry_submissions(submissions(spark, tables_dir), RETRY_PARAM)
+    return itk.tag_retry_submissions(submissions(spark, tables_dir, ["seq", "query"]), RETRY_PARAM)
 
 
 def decode_client_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itk.decode_client_ids(submissions(spark, tables_dir), client_id_key(spark))
+    return itk.decode_client_ids(submissions(spark, tables_dir, ["seq", "auth_id"]), client_id_key(spark))
 
 
 def client_id_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itk.client_id_failures(submissions(spark, tables_dir), client_id_key(spark))
+    return itk.client_id_failures(
+        submissions(spark, tables_dir, ["seq", "received_at", "auth_id"]), client_id_key(spark)
+    )
 
 
 def authorize_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,7 +146,7 @@ def authorize_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def render_lead_xml(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return itk.render_lead_xml(submissions(spark, tables_dir))
+    return itk.render_lead_xml(submissions(spark, tables_dir, ["seq", "body"]))
 
 
 def classify_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +156,7 @@ def classify_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return env.build_envelopes(submissions(spark, tables_dir))
+    return env.build_envelopes(submissions(spark, tables_dir, ["seq", "body"]))
 
 
 def route_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:

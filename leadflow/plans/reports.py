@@ -160,7 +160,7 @@ def downstream_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _ok_with_token(spark, tables_dir, tokens: DataFrame = None) -> DataFrame:
     auth = itk.authorize_submissions(
-        ij.submissions(spark, tables_dir),
+        ij.submissions(spark, tables_dir, ij.AUTH_COLUMNS),
         tokens if tokens is not None else tj.tokens_table(spark, tables_dir),
         client_id_key(spark),
         RETRY_PARAM,
@@ -222,7 +222,7 @@ def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def invalid_lead_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    subs = ij.submissions(spark, tables_dir)
+    subs = ij.submissions(spark, tables_dir, ["seq", "received_at", "body"])
     kind = json_kind_udf(F.col("body"))
     return (
         subs.select("seq", "received_at", kind.alias("kind"), F.char_length("body").cast("int").alias("length"))
