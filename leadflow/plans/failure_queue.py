@@ -85,3 +85,24 @@ def approx_distinct_queue_requests(spark: SparkSession, tables_dir: str) -> Data
     return leads.agg(
         F.approx_count_distinct("request_id", rsd=0.005).cast("double").alias("requests_estimate")
     )
+
+
+def queue_registration_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the tracking table trails the failure queue, per partition.
+
+    For each (topic, partition): the valid messages whose request id the
+    tracking table does not know yet, how many distinct such ids, and the
+    oldest such message's timestamp and offset. A growing count means the
+    retry job is not keeping up with the queue.
+    """
+    from leadflow.sources.tables import read_table
+
+    leads = env.extract_leads(scan_queue(spark, tables_dir))
+    known = read_table(spark, tables_dir, "lead_tracking").select("request_id")
+    waiting = leads.join(known, "request_id", "left_anti")
+    return waiting.groupBy(F.lit(FAILURE_TOPIC).alias("topic"), "partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("request_id").alias("request_ids"),
+        F.min("timestamp").alias("oldest_timestamp"),
+        F.min("offset").alias("oldest_offset"),
+    )

@@ -7,7 +7,7 @@ outputs in a fresh folder of the session's workspace.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow import schemas
@@ -264,3 +264,16 @@ def resubmit_leads(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> Data
     work = trk.attach_payloads(trk.eligible_retries(tracking), payloads)
     requests = retry_requests(work, payloads)
     return post_payloads(requests, _recorded_endpoint(spark, tables_dir), f"{run}/responses")
+
+
+def retry_outcomes_by_attempt(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> DataFrame:
+    """Outcomes of one retry pass by attempt number.
+
+    Shows whether later attempts still succeed, which is what the attempt
+    limit should be tuned on. One row per (attempt, status) with its count and
+    its share of the attempts with that number.
+    """
+    attempts = retry_attempts(spark, tables_dir, now)
+    counts = attempts.groupBy("attempt", "last_retry_status").agg(F.count(F.lit(1)).alias("requests"))
+    per_attempt = F.sum("requests").over(Window.partitionBy("attempt"))
+    return counts.withColumn("share", (F.col("requests") / per_attempt).cast("double"))

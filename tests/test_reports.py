@@ -114,3 +114,19 @@ def test_backlog_age_is_floor_of_exact_days(spark, tables01):
     expect = Counter(int((now - ts).total_seconds() // 86400) for ts in eligible.values())
     got = {r["age_days"]: r["eligible"] for r in retry_jobs.retry_backlog_age(spark, tables01).collect()}
     assert got == dict(expect)
+
+
+def test_added_operational_reports(spark, tables01):
+    from leadflow.plans import failure_queue
+
+    by_attempt = retry_jobs.retry_outcomes_by_attempt(spark, tables01).collect()
+    attempts = retry_jobs.retry_attempts(spark, tables01).count()
+    assert sum(r["requests"] for r in by_attempt) == attempts
+    for n in {r["attempt"] for r in by_attempt}:
+        assert abs(sum(r["share"] for r in by_attempt if r["attempt"] == n) - 1) < 1e-9
+    lag = failure_queue.queue_registration_lag(spark, tables01).collect()
+    new_ids = retry_jobs.new_request_ids(spark, tables01).count()
+    assert sum(r["request_ids"] for r in lag) >= new_ids
+    leads = failure_queue.extract_leads(spark, tables01)
+    tracked = spark.read.parquet(f"{tables01}/lead_tracking.parquet").select("request_id")
+    assert sum(r["messages"] for r in lag) == leads.join(tracked, "request_id", "left_anti").count()
