@@ -130,7 +130,9 @@ def validate_tracking(tracking: DataFrame, max_retries: int = MAX_RETRIES) -> Da
     """One row per (tracking row, broken rule)."""
     count = F.col("retry_count")
     status = F.col("last_retry_status")
-    copies = F.count(F.lit(1)).over(Window.partitionBy("request_id"))
+    # Copies per id from a partial aggregation joined back: a request id on
+    # very many rows is reduced map-side instead of landing in one window task.
+    copies = tracking.groupBy("request_id").agg(F.count(F.lit(1)).alias("_copies"))
     rules = [
         ("duplicate_id", F.col("_copies") > 1),
         ("null_count", count.isNull()),
@@ -147,9 +149,8 @@ def validate_tracking(tracking: DataFrame, max_retries: int = MAX_RETRIES) -> Da
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules]),
         lambda r: r.isNotNull(),
     )
-    return (
-        tracking.withColumn("_copies", copies)
-        .select("request_id", "create_ts", F.explode(broken).alias("rule"))
+    return tracking.join(copies, "request_id", "left").select(
+        "request_id", "create_ts", F.explode(broken).alias("rule")
     )
 
 

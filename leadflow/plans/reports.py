@@ -142,7 +142,8 @@ def token_hit_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delivery_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = _routes(spark, tables_dir)
-    return routes.groupBy(_day(), "route").agg(F.count_distinct("seq").alias("submissions"))
+    # Routes hold one row per submission seq, so a count is a distinct count.
+    return routes.groupBy(_day(), "route").agg(F.count(F.lit(1)).alias("submissions"))
 
 
 def downstream_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,7 +182,7 @@ def token_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
         _ok_with_token(spark, tables_dir, tokens)
         .groupBy(F.col("client_ip").alias("ip"), F.col("token_issued_at").alias("issued_at"))
         .agg(
-            F.count_distinct("seq").alias("ok_submissions"),
+            F.count(F.lit(1)).alias("ok_submissions"),
             F.min("received_at").alias("first_use"),
             F.max("received_at").alias("last_use"),
         )
@@ -234,5 +235,5 @@ def leads_by_source_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = _routes(spark, tables_dir, keep=["body"])
     leads = routes.filter(F.col("route").isin("delivered", "queued"))
     return leads.groupBy(_day(), lead_source_udf(F.col("body")).alias("source")).agg(
-        F.count_distinct("seq").alias("leads")
+        F.count(F.lit(1)).alias("leads")
     )
