@@ -6,8 +6,6 @@ attempt adds one. It stays eligible while retry_count < 4 and the status is not
 exactly 'Success'; NULL counts or statuses are never eligible.
 """
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 

@@ -5,12 +5,9 @@ call for a request id returns its recorded row. Jobs that write keep their
 outputs in a fresh folder of the session's workspace.
 """
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow import schemas
 from leadflow.functions.ordering import with_global_position
 from leadflow.operators import envelopes as env
 from leadflow.operators import retry as rt

@@ -2,7 +2,6 @@
 
 from pyspark.sql.types import (
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -129,7 +128,6 @@ TABLES = {
 }
 
 __all__ = [
-    "BooleanType",
     "DELIVERY_RESPONSES",
     "ENVELOPE",
     "LEAD",

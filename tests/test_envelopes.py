@@ -3,7 +3,6 @@
 import json
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from leadflow import schemas

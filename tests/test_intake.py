@@ -6,7 +6,6 @@ import json
 from urllib.parse import unquote_plus
 
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from leadflow.functions.json_text import INVALID_LEAD_XML, lead_xml

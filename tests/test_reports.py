@@ -1,6 +1,5 @@
 """Reports checked against plain Python over the same rows, and their laws."""
 
-import json
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq

@@ -3,11 +3,9 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from leadflow.plans import retry_jobs
 from leadflow.plans.retry import run_retry_pass
-from leadflow.operators.delivery import RecordedTransport
 from leadflow.sources.tables import read_table
 
 

@@ -1,7 +1,6 @@
 """Token request validation, the issuance chain and answers."""
 
 import datetime as dt
-import json
 
 import pyarrow.parquet as pq
 import pytest

@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
-
 from leadflow import schemas
 from leadflow.operators import retry as rt
 from leadflow.operators import tracking as trk
