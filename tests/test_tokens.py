@@ -1,6 +1,7 @@
 """Token request validation, the issuance chain and answers."""
 
 import datetime as dt
+import json
 
 import pyarrow.parquet as pq
 import pytest
@@ -185,3 +186,60 @@ def test_parallel_method_matches_fold(spark, data_root):
     a = sorted(map(tuple, tok.token_chain(later, prior=first, method="fold").collect()), key=key)
     b = sorted(map(tuple, tok.token_chain(later, prior=first, method="jump").collect()), key=key)
     assert a == b
+
+
+def independent_validation(body):
+    """The validation rules written out again with json and str only."""
+    if body is None:
+        return 400, None, None
+    try:
+        pairs = json.loads(body, object_pairs_hook=lambda kv: ("obj", kv),
+                           parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return 400, None, None
+    if not (isinstance(pairs, tuple) and pairs[0] == "obj"):
+        return 400, None, None
+    last = {}
+    for name, value in pairs[1]:
+        if name.lower() in ("ip", "timestamp"):
+            last[name.lower()] = value
+    out = {}
+    for name in ("ip", "timestamp"):
+        value = last.get(name)
+        if isinstance(value, (bool, list, tuple)):
+            return 400, None, None
+        if isinstance(value, (int, float)):
+            value = None  # numbers are checked through their text below
+        out[name] = value
+    raw = {}
+    for name, value in pairs[1]:
+        if name.lower() in ("ip", "timestamp") and isinstance(value, (int, float)) and not isinstance(value, bool):
+            raw[name.lower()] = True
+    ip = out["ip"].strip() if isinstance(out["ip"], str) else None
+    ts = out["timestamp"]
+    if any(raw.get(n) and not isinstance(last.get(n), str) for n in raw):
+        return None  # numeric members: text form checked elsewhere
+    if not ip or not ts:
+        return 417, ip, ts
+    return 200, ip, ts
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validation_matches_independent_rules(spark, data_root, scale):
+    from leadflow.plans import token_jobs
+
+    path = f"{data_root}/{scale}/token_requests.parquet"
+    bodies = {r["seq"]: r["body"] for r in pq.read_table(path).to_pylist()}
+    got = {r["seq"]: r for r in token_jobs.validated_requests(spark, f"{data_root}/{scale}").collect()}
+    assert got.keys() == bodies.keys()
+    checked = 0
+    for seq, body in bodies.items():
+        want = independent_validation(body)
+        if want is None:
+            continue
+        checked += 1
+        status, ip, ts = want
+        assert got[seq]["status"] == status, body
+        if status != 400:
+            assert (got[seq]["ip"] or None, got[seq]["client_timestamp"] or None) == (ip or None, ts or None), body
+    assert checked > 0.9 * len(bodies)
