@@ -99,7 +99,7 @@ def eligible_requests(eligible: DataFrame) -> DataFrame:
 
 
 def attach_payloads(eligible: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Pair each eligible id with its latest lead (an equi-join, not a driver lookup)."""
+    """Pair each eligible id with its latest lead: an equi-join on the executors."""
     return eligible_requests(eligible).join(
         payloads.select("request_id", "lead_data"), "request_id", "inner"
     )

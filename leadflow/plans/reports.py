@@ -151,8 +151,8 @@ def downstream_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     recorded = read_table(spark, tables_dir, "delivery_responses")
     accepted = ij.authorized(spark, tables_dir).filter(F.col("auth_result").isin(itk.ACCEPTED))
     calls = accepted.select("seq").join(recorded, "seq")
-    judged = calls.join(itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES), "seq")
-    groups = judged.groupBy("status_code", "error_kind").agg(
+    classified = calls.join(itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES), "seq")
+    groups = classified.groupBy("status_code", "error_kind").agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(F.col("is_success")).alias("successes")
     )
     total = F.sum("calls").over(Window.partitionBy())

@@ -20,6 +20,10 @@ def fake_post(url, data, headers, timeout):
     return 200, echo
 
 
+# Endpoints (.invalid hosts), user name and password below are made up for
+# the test; no request leaves the process.
+
+
 def test_delivery_transport_calls_once_per_row(spark, scratch):
     leads = spark.createDataFrame(
         [(1, "<root/>"), (2, "<slow/>"), (3, "<down/>"), (4, "<odd/>")], "seq bigint, xml string"

@@ -18,6 +18,8 @@ def queue_df(spark, values):
     return spark.createDataFrame(rows, schemas.QUEUE)
 
 
+# Message values made up for the test, including deliberately broken JSON,
+# a byte-order mark and invalid UTF-8.
 CASES = [
     # value, parsed request_id, lead present, passes extract
     (None, None, False, False),

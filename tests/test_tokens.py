@@ -19,6 +19,7 @@ def requests_df(spark, rows):
 
 
 def test_validation_rules(spark):
+    # Request bodies made up for the test, including malformed ones.
     bodies = [
         '{"ip":" 1.2.3.4 ","timestamp":"t1"}',
         r'{"IP":" 1.2.3.4\t","Timestamp":"t2"}',
