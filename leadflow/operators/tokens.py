@@ -4,7 +4,8 @@ A valid request issues a token when its IP has none yet or when it arrives at
 or after the expiry of the IP's latest token; otherwise it is a cache hit and
 gets the live token unchanged. Each issuance depends on the previous
 issuance, not on the previous request, so this is neither a session window nor
-a lag: it is an ordered fold per IP.
+a lag. Most IPs are decided by an ordered fold per IP; IPs with very many
+requests by the parallel method in ``token_jumps`` (see ``token_chain``).
 
 The token is the padded Base64 text of SHA-256 over '<ip>-<client timestamp>'.
 It is an unkeyed hash of two client-supplied values, so it identifies a
@@ -20,16 +21,19 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.json_text import token_request_fields_udf
 from leadflow.functions.text import null_or_empty, trim_unicode
+from leadflow.functions.time import ntz_literal
 from leadflow.operators import token_jumps as jumps
 from leadflow.sources.workspace import cut_lineage
-from leadflow.functions.time import ntz_literal
 
 TOKEN_TTL_HOURS = 24
 
 
 def validate_token_requests(token_requests: DataFrame) -> DataFrame:
     """Status 400 (not a JSON object, or a bad member type), 417 (empty ip or
-    timestamp) or 200 for each distinct request seq; the IP is trimmed."""
+    timestamp) or 200 for each distinct request seq; the IP is trimmed.
+
+    Repeated rows of a seq are identical copies, so a distinct removes them.
+    """
     return validate_rows(token_requests.distinct())
 
 
