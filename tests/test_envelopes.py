@@ -179,3 +179,23 @@ def test_partition_summary_counts(spark, tables):
     assert sum(r["accepted"] for r in summary) == env.extract_leads(q).count()
     for r in summary:
         assert r["accepted"] + r["rejected"] == r["messages"]
+
+
+def test_publish_appends_after_existing_messages(spark, scratch):
+    from leadflow.sources.queue import publish_queue, read_queue
+
+    target = f"{scratch}/queue"
+    first = spark.createDataFrame([(1, '{"LeadData":{},"RequestId":"a"}')], "seq bigint, value string")
+    second = spark.createDataFrame(
+        [(2, '{"LeadData":{},"RequestId":"b"}'), (3, '{"LeadData":{},"RequestId":"c"}')],
+        "seq bigint, value string",
+    )
+    publish_queue(first, target)
+    before = read_queue(spark, target).collect()
+    publish_queue(second, target)
+    after = read_queue(spark, target).collect()
+    assert len(after) == 3 and all(r in after for r in before)
+    assert min(r["offset"] for r in after if r not in before) > max(r["offset"] for r in before)
+    assert all(r["key"] is None and r["topic"] == "lead-failures" for r in after)
+    ids = {r["request_id"] for r in env.extract_leads(read_queue(spark, target)).collect()}
+    assert ids == {"a", "b", "c"}
