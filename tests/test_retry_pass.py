@@ -100,3 +100,25 @@ def test_resubmit_returns_recording(spark, tables, cycle):
     recorded = read_table(spark, tables, "retry_responses").dropDuplicates(["request_id"])
     assert got.count() == done.attempts.count()
     assert got.exceptAll(recorded.select(*got.columns)).count() == 0
+
+
+def test_resume_sends_no_second_call(spark, tables):
+    run, leads, store = retry_jobs._start_pass(spark, tables, "test-resume")
+    first = CountingTransport(retry_jobs._recorded_endpoint(spark, tables))
+
+    def stop_while_saving(updated, version):
+        store.write_uncommitted(updated, "snapshot", version)
+        raise retry_jobs.PassInterrupted(version)
+
+    with pytest.raises(retry_jobs.PassInterrupted):
+        run_retry_pass(leads, store, first, retry_jobs.REPLAY_NOW, after_log=stop_while_saving)
+    assert store.latest_version() == 1  # the unfinished snapshot was never committed
+    second = CountingTransport(retry_jobs._recorded_endpoint(spark, tables))
+    done = run_retry_pass(leads, store, second, retry_jobs.REPLAY_NOW)
+    assert second.sent == 0
+    # One call per eligible id with a lead; the recorded endpoint answers the
+    # ids it has, and exactly those are the attempts.
+    work = retry_jobs.attach_payloads(spark, tables)
+    assert first.sent == work.count()
+    answered = work.join(read_table(spark, tables, "retry_responses").select("request_id").distinct(), "request_id")
+    assert done.attempts.count() == answered.count()
