@@ -74,10 +74,15 @@ def apply_retry_results(tracking: DataFrame, results: DataFrame, now) -> DataFra
     updated_ts = now; create_ts is kept. Unknown ids add nothing, and every row
     of a duplicated id is updated, so the row count never changes.
     """
-    res = results.select(
+    # One result per id, so the join can never multiply tracking rows; if a
+    # results table holds two for an id, the greatest (status, response) wins.
+    one = results.groupBy("request_id").agg(
+        F.max(F.struct("last_retry_status", "last_response")).alias("_r")
+    )
+    res = one.select(
         "request_id",
-        F.col("last_retry_status").alias("_status"),
-        F.col("last_response").alias("_response"),
+        F.col("_r.last_retry_status").alias("_status"),
+        F.col("_r.last_response").alias("_response"),
         F.lit(True).alias("_hit"),
     )
     hit = F.coalesce(F.col("_hit"), F.lit(False))

@@ -46,7 +46,7 @@ def test_register_is_insert_only_and_idempotent(spark):
 def test_apply_updates_every_copy_and_keeps_row_count(spark):
     tracking = tracking_df(spark, [row("a", 2, "Failure"), row("a", None, "Empty"), row("b", 0, "")])
     results = spark.createDataFrame(
-        [("a", "Success", "200: ok"), ("zzz", "Failure", "x")],
+        [("a", "Success", "200: ok"), ("a", "Failure", "500: x"), ("zzz", "Failure", "x")],
         "request_id string, last_retry_status string, last_response string",
     )
     out = trk.apply_retry_results(tracking, results, NOW).collect()
