@@ -2,29 +2,25 @@
 
 The root is the session setting ``spark.leadflow.workspace`` when present,
 otherwise a folder under the cluster's shared checkpoint directory
-(``spark.checkpoint.dir``). A local-mode session without either gets a
-temporary folder, since everything then lives on one machine anyway.
+(``spark.checkpoint.dir``). A session without either uses a folder under its
+warehouse (``spark.sql.warehouse.dir``), which every executor can reach too.
 """
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint directory, set up for local sessions if missing."""
+    """The shared checkpoint directory, placed in the warehouse when none is set."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured and sc.master.startswith("local"):
-        configured = tempfile.mkdtemp(prefix="leadflow-checkpoints-")
     if not configured:
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by the cluster"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
