@@ -1,9 +1,63 @@
-"""From raw documents to packed training sequences."""
+"""From raw documents to packed training sequences.
 
-from leadflow.llm import packing
+Each stage takes (spark, docs, sf_dir) and returns what the next one works on; all but
+the last return the columns of ``documents``.
+"""
 
-STAGES = []
+import os
+
+from pyspark.sql import functions as F
+
+from leadflow.llm import decontamination, near_duplicates, packing, quality_rules, repeats
+from leadflow.llm.texts import read_table
+from leadflow.sources.workspace import new_run_dir, persist
+
+
+def good_documents(spark, docs, sf_dir):
+    """Documents that the base rules and the learned quality rules keep."""
+    kept = quality_rules.judge(docs, read_table(spark, sf_dir, "labels")).where("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+
+
+def different_documents(spark, docs, sf_dir):
+    """One document of each group of near duplicates."""
+    return near_duplicates.without_near_duplicates(docs)
+
+
+def without_repeats(spark, docs, sf_dir):
+    """Documents without the passages that earlier ones have, if anything is left.
+
+    A text that loses nothing stays as it is, white space included.
+    """
+    cut = repeats.remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept_text")
+    joined = docs.join(cut, docs["doc_id"] == F.col("cut_id"), "left")
+    text = F.coalesce("kept_text", "text")
+    changed = joined.withColumn("text", text).where((F.col("text") != "") | F.col("cut_id").isNull())
+    return changed.withColumn("n_chars", F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))).select(docs.columns)
+
+
+def without_benchmarks(spark, docs, sf_dir):
+    """Documents that hold no passage of a benchmark."""
+    return decontamination.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def packed(spark, docs, sf_dir):
+    """Full training sequences of what is left."""
+    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))
+
+
+STAGES = [
+    ("quality rules", good_documents),
+    ("near duplicates", different_documents),
+    ("repeated passages", without_repeats),
+    ("decontamination", without_benchmarks),
+    ("packing", packed),
+]
 
 
 def run(spark, sf_dir):
-    return packing.packed_documents(spark, sf_dir)
+    """All stages in order, each on the written result of the one before."""
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = persist(stage(spark, docs, sf_dir), new_run_dir(spark, f"pipeline-{name.replace(' ', '-')}"))
+    return STAGES[-1][1](spark, docs, sf_dir)

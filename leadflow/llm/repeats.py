@@ -28,7 +28,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadflow.llm.texts import mix, read_table, slices, window_hashes, window_starts, word_hashes
+from leadflow.llm.texts import (
+    mix,
+    pack,
+    read_table,
+    slices,
+    unpack,
+    window_hashes,
+    window_starts,
+    word_hashes,
+)
 
 WINDOW_WORDS = 13
 #: Prefix lengths in words; the last resort is the whole window.
@@ -66,33 +75,21 @@ def prefix_counts(docs: DataFrame, width: int) -> np.ndarray:
     return out.reshape(len(PREFIX_WORDS), PREFIX_CELLS)
 
 
-def _pack(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of integers, byte by byte, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :width].T).tobytes()
-
-
-def _unpack(data: bytes, width: int) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
-    out = np.zeros((planes.shape[1], 8), np.uint8)
-    out[:, :width] = planes.T
-    return out.view(np.int64).ravel()
-
-
 def _row(part: int, doc_ids: np.ndarray, positions: np.ndarray, hashes: np.ndarray | None) -> tuple:
     """Suffixes in (document, position) order as one row."""
     first = np.flatnonzero(np.r_[True, doc_ids[1:] != doc_ids[:-1]])
     steps = np.diff(positions, prepend=0)
     steps[first] = positions[first]
     counts = np.diff(np.r_[first, len(doc_ids)])
-    return part, _pack(doc_ids[first], 8), _pack(counts, 4), _pack(steps, 4), None if hashes is None else _pack(hashes, 7)
+    return part, pack(doc_ids[first], 8), pack(counts, 4), pack(steps, 4), None if hashes is None else pack(hashes, 7)
 
 
 def _suffixes(doc_ids: bytes, counts: bytes, positions: bytes) -> tuple[np.ndarray, np.ndarray]:
-    counts, steps = _unpack(counts, 4), _unpack(positions, 4)
+    counts, steps = unpack(counts, 4), unpack(positions, 4)
     ends = np.cumsum(counts)
     sums = np.cumsum(steps)
     before = np.r_[0, sums[ends[:-1] - 1]]
-    return np.repeat(_unpack(doc_ids, 8), counts), sums - np.repeat(before, counts)
+    return np.repeat(unpack(doc_ids, 8), counts), sums - np.repeat(before, counts)
 
 
 def _repeated(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
@@ -175,7 +172,7 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             (found if known else doc_ids).append(own if not known else (own, at))
             if not known:
                 positions.append(at)
-                hashes.append(_unpack(row["hashes"], 7))
+                hashes.append(unpack(row["hashes"], 7))
         if doc_ids:
             doc_ids, positions, hashes = map(np.concatenate, (doc_ids, positions, hashes))
             repeated = _repeated(hashes, doc_ids)

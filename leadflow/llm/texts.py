@@ -117,3 +117,16 @@ def window_starts(counts: np.ndarray, width: int) -> np.ndarray:
     """Whether ``width`` words of the same text start at each word position."""
     left = np.repeat(np.cumsum(counts), counts) - np.arange(counts.sum())
     return left >= width
+
+
+def pack(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of integers, byte by byte, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :width].T).tobytes()
+
+
+def unpack(data: bytes, width: int) -> np.ndarray:
+    """The integers that ``pack`` has packed, as long as their high bytes were 0."""
+    planes = np.frombuffer(data, np.uint8).reshape(width, -1)
+    out = np.zeros((planes.shape[1], 8), np.uint8)
+    out[:, :width] = planes.T
+    return out.view(np.int64).ravel()
