@@ -8,6 +8,7 @@ surrounding work (joins, grouping, typed extraction) stays in Spark.
 """
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
@@ -35,6 +36,17 @@ _RESPONSE_FIELDS = StructType(
 )
 
 
+_HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+
+
+def whole_text(text):
+    """Text with U+FFFD for each half of a character that was cut in two.
+
+    JSON may escape such halves ("\\ud83d"), but no UTF-8 text can hold them.
+    """
+    return _HALF_CHARACTER.sub("\ufffd", text) if isinstance(text, str) else text
+
+
 class _Obj(list):
     """A JSON object as its (name, value) pairs in source order."""
 
@@ -112,7 +124,7 @@ def token_request_fields(text):
     ok_ts, ts = _member_text(found.get("timestamp"))
     if not (ok_ip and ok_ts):
         return (False, None, None)
-    return (True, ip, ts)
+    return (True, whole_text(ip), whole_text(ts))
 
 
 @pandas_udf(_TOKEN_FIELDS)
@@ -144,33 +156,46 @@ def _scalar(value) -> str:
     return value
 
 
-def _element(name: str, value, out: list) -> None:
-    if isinstance(value, _Obj):
-        _object(name, value, out)
-    elif isinstance(value, list):
-        for item in value:
-            _element(name, item, out)
-    elif value is None:
-        out.append(f"<{name} />")
-    else:
-        out.append(f"<{name}>{_escape_text(_scalar(value))}</{name}>")
-
-
-def _object(name: str, pairs: _Obj, out: list) -> None:
-    attrs = "".join(
-        f' {k[1:]}="{_escape_attr(_scalar(v))}"' for k, v in pairs if k.startswith("@")
-    )
-    body = [(k, v) for k, v in pairs if not k.startswith("@")]
-    if not body:
-        out.append(f"<{name}{attrs} />")
-        return
-    out.append(f"<{name}{attrs}>")
-    for k, v in body:
-        if k == "#text":
-            out.append(_escape_text(_scalar(v)))
+_NAME_START = (
+    "A-Z_a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02ff\u0370-\u037d\u037f-\u1fff\u200c-\u200d"
+    "\u2070-\u218f\u2c00-\u2fef\u3001-\ud7ff\uf900-\ufdcf\ufdf0-\ufffd\U00010000-\U000effff"
+)
+_NOT_IN_NAME = re.compile(f"^[^{_NAME_START}]|[^{_NAME_START}0-9.\u00b7\u0300-\u036f\u203f-\u2040-]")
+
+
+def xml_name(key: str) -> str:
+    """A member's name as an XML name; characters XML forbids there as _xHHHH_."""
+    return _NOT_IN_NAME.sub(lambda found: f"_x{ord(found[0]):04X}_", whole_text(key)) or "_"
+
+
+def _render(name: str, value) -> str:
+    """A value as XML elements. Nesting takes no recursion, so depth is no limit."""
+    out: list[str] = []
+    todo: list = [(name, value)]  # next one last; texts are ready to be written
+    while todo:
+        item = todo.pop()
+        if isinstance(item, str):
+            out.append(item)
+            continue
+        key, value = item
+        tag = xml_name(key)
+        if isinstance(value, _Obj):
+            attributes = {xml_name(k[1:]): v for k, v in value if k.startswith("@")}
+            opening = tag + "".join(f' {k}="{_escape_attr(_scalar(v))}"' for k, v in attributes.items())
+            members = [(k, v) for k, v in value if not k.startswith("@")]
+            if not members:
+                out.append(f"<{opening} />")
+                continue
+            out.append(f"<{opening}>")
+            todo.append(f"</{tag}>")
+            todo.extend(_escape_text(_scalar(v)) if k == "#text" else (k, v) for k, v in reversed(members))
+        elif isinstance(value, list):
+            todo.extend((key, one) for one in reversed(value))
+        elif value is None:
+            out.append(f"<{tag} />")
         else:
-            _element(k, v, out)
-    out.append(f"</{name}>")
+            out.append(f"<{tag}>{_escape_text(_scalar(value))}</{tag}>")
+    return "".join(out)
 
 
 INVALID_LEAD_XML = "<error>Invalid lead JSON</error>"
@@ -181,20 +206,17 @@ def lead_xml(text) -> str:
 
     Members become elements under <root> in source order; arrays repeat their
     element; null and {} give an empty element; '@name' members become
-    attributes and '#text' the element's text. A body that is not a strict
+    attributes (the last one of a name counts) and '#text' the element's text.
+    A body that is not a strict
     JSON object gives the fixed error document.
     """
     if text is None:
         return INVALID_LEAD_XML
     try:
         value = _loads_pairs(text)
+        return whole_text(_render("root", value)) if isinstance(value, _Obj) else INVALID_LEAD_XML
     except (ValueError, RecursionError):
         return INVALID_LEAD_XML
-    if not isinstance(value, _Obj):
-        return INVALID_LEAD_XML
-    out: list = []
-    _object("root", value, out)
-    return "".join(out)
 
 
 @pandas_udf(_STRING)
@@ -219,7 +241,7 @@ def lead_source(text):
     if not isinstance(ident, dict):
         return None
     source = ident.get("Source")
-    return source if isinstance(source, str) else None
+    return whole_text(source) if isinstance(source, str) else None
 
 
 @pandas_udf(_STRING)
@@ -256,12 +278,12 @@ def response_fields(text):
         return ("text", None, False, None)
     if isinstance(value, dict):
         status = value.get("status")
-        status = status if isinstance(status, str) else None
+        status = whole_text(status) if isinstance(status, str) else None
         if "message" in value:
-            return ("object", status, True, _python_text(value["message"]))
+            return ("object", status, True, whole_text(_python_text(value["message"])))
         return ("object", status, False, None)
     if isinstance(value, str):
-        return ("string", None, False, value)
+        return ("string", None, False, whole_text(value))
     return ("other", None, False, None)
 
 
@@ -273,5 +295,4 @@ def response_fields_udf(texts: pd.Series) -> pd.DataFrame:
     )
 
 
-
-response_fields_udf = response_fields_udf.asNondeterministic()
\ No newline at end of file
+response_fields_udf = response_fields_udf.asNondeterministic()

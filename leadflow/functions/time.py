@@ -34,3 +34,12 @@ def micros_since_epoch(col: Column) -> Column:
 def micros_between(start: Column, end: Column) -> Column:
     """end - start in microseconds, both UTC wall-clock values."""
     return micros_since_epoch(end) - micros_since_epoch(start)
+
+
+def hour_start(col: Column) -> Column:
+    """The start of the UTC hour of a wall-clock value, in any session zone.
+
+    ``date_trunc`` would go through the session zone and its clock changes.
+    """
+    hours = F.floor(micros_since_epoch(col) / 3_600_000_000).cast("int")
+    return ntz_literal(EPOCH) + F.make_dt_interval(F.lit(0), hours)

@@ -84,9 +84,15 @@ def authorize_submissions(
         F.col("expires_at").alias("_expires"),
         F.lit(True).alias("_live"),
     )
+    # Rows that need no token check get a key of their own that no IP equals. With
+    # a null key, all of them would meet in one task.
+    checked = ~F.col("is_retry") & F.col("client_ip").isNotNull() & ~null_or_empty(F.col("auth_token"))
+    s = s.withColumn(
+        "_key", F.when(checked, F.col("client_ip")).otherwise(F.concat(F.lit("no check "), F.col("seq").cast("string")))
+    )
     cond = (
-        (F.col("client_ip") == F.col("_ip"))
-        & (F.col("auth_token") == F.col("_token"))
+        (F.col("_key") == F.col("_ip"))
+        & (F.coalesce("auth_token", F.lit("")) == F.col("_token"))
         & (F.col("_issued") <= F.col("received_at"))
         & (F.col("received_at") < F.col("_expires"))
     )
@@ -130,8 +136,11 @@ def body_kind(col="body"):
     return json_kind_udf(F.col(col))
 
 
-def classify_deliveries(responses: DataFrame, success_codes) -> DataFrame:
-    """is_success and the failure detail of each downstream call."""
+def classify_deliveries(responses: DataFrame, success_codes, keep=()) -> DataFrame:
+    """is_success and the failure detail of each downstream call.
+
+    ``keep`` names columns of ``responses`` to carry along.
+    """
     codes = [int(c) for c in success_codes]
     if not codes:
         raise ValueError("success_codes must name at least one status code")
@@ -152,7 +161,7 @@ def classify_deliveries(responses: DataFrame, success_codes) -> DataFrame:
             )
         )
     )
-    return responses.select("seq", success.alias("is_success"), detail.alias("detail"))
+    return responses.select("seq", success.alias("is_success"), detail.alias("detail"), *keep)
 
 
 def route_submissions(auth: DataFrame, deliveries: DataFrame, keep=()) -> DataFrame:

@@ -1,6 +1,6 @@
 """Retry payloads and the classification of recorded retry responses."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.json_text import response_fields_udf
@@ -12,11 +12,15 @@ MAX_RESPONSE_CHARS = 1000
 
 def build_retry_payloads(payloads: DataFrame) -> DataFrame:
     """Serialise each lead as {Id, Val}; missing fields are written as JSON null."""
-    body = F.to_json(
+    return payloads.select("request_id", payload_text().alias("payload"))
+
+
+def payload_text() -> Column:
+    """The JSON text posted for the column lead_data."""
+    return F.to_json(
         F.struct(F.col("lead_data.Id").alias("Id"), F.col("lead_data.Val").alias("Val")),
         {"ignoreNullFields": "false"},
     )
-    return payloads.select("request_id", body.alias("payload"))
 
 
 def classify_retry_results(responses: DataFrame, key: str = "request_id") -> DataFrame:

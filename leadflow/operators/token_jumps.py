@@ -1,8 +1,7 @@
-"""Token issuance for very busy IPs, parallel within an IP.
+"""Token issuance, parallel within an IP.
 
-The ordered fold in ``tokens`` handles an IP in one task. For an IP with a
-large share of all requests that task would be the whole job, so this module
-computes the same issuances without any per-IP sequential step:
+An ordered pass over each IP's requests would make a busy IP one long task, so the
+issuances are found without any per-IP sequential step:
 
 1. For every request, the first request of the same IP at or after its expiry
    (``received_at + ttl``): the request that issues next if this one issues.
@@ -14,9 +13,9 @@ computes the same issuances without any per-IP sequential step:
    pointers from it. The chain is enumerated by pointer doubling: after round
    k the set holds the first 2^k issuances, so about log2(issuances per IP)
    rounds of joins suffice.
-3. Each request gets the latest issuance at or before it. Issuances of an IP
-   are at least ttl apart, so it lies in the request's ttl-wide time bucket or
-   the one before: an equi-join on (ip, bucket) with at most two candidates.
+3. Each request gets the latest issuance at or before it. An issuance is listed
+   under every time bucket from its start to its expiry, so this is an equi-join
+   on (ip, bucket), also for stored tokens of another lifetime.
 """
 
 import datetime as dt
@@ -111,34 +110,31 @@ def issuing_requests(reqs: DataFrame, seeds: DataFrame, ttl: dt.timedelta,
     first = reqs.join(seeds.select("ip"), "ip", "left_anti").groupBy("ip").agg(
         F.min(F.struct("t", "seq")).alias("f")
     ).select(F.col("f.seq").alias("seq"))
-    chain = cut_lineage(first.unionByName(seeded_roots).filter(F.col("seq").isNotNull()))
-    jump = cut_lineage(pointers.filter(F.col("next_seq").isNotNull()))
+    roots = first.unionByName(seeded_roots).filter(F.col("seq").isNotNull()).withColumn("issues", F.lit(True))
+    state = pointers.join(roots, "seq", "left").select("seq", "next_seq", F.coalesce("issues", F.lit(False)).alias("issues"))
     while True:
-        reached = (
-            chain.join(jump, "seq")
-            .select(F.col("next_seq").alias("seq"))
-        )
-        reached = cut_lineage(reached)
+        # One table per round: who issues as far as known, and who comes 2^k
+        # issuances later.
+        state = cut_lineage(state)
+        reached = state.filter(F.col("issues") & F.col("next_seq").isNotNull()).select(F.col("next_seq").alias("seq"))
         if reached.isEmpty():
-            return chain
-        chain = cut_lineage(chain.unionByName(reached))
-        doubled = (
-            jump.alias("a")
-            .join(jump.alias("b"), F.col("a.next_seq") == F.col("b.seq"))
-            .select(F.col("a.seq").alias("seq"), F.col("b.next_seq").alias("next_seq"))
+            return state.filter("issues").select("seq")
+        further = state.select(F.col("seq").alias("next_seq"), F.col("next_seq").alias("after"))
+        state = (
+            state.join(further, "next_seq", "left")
+            .join(reached.distinct().withColumn("reached", F.lit(True)), "seq", "left")
+            .select("seq", F.col("after").alias("next_seq"), (F.col("issues") | F.coalesce("reached", F.lit(False))).alias("issues"))
         )
-        jump = cut_lineage(doubled)
 
 
 def assign_tokens(reqs: DataFrame, issuances: DataFrame, ttl: dt.timedelta, carry=()) -> DataFrame:
     """For each request (ip, t, seq): its issuance (the latest at or before it).
 
-    issuances: ip, issued_at, expires_at, issuer_seq, token, at least ttl apart
-    per IP. Returns seq, issued_at, expires_at, issuer_seq, token.
+    issuances: ip, issued_at, expires_at, issuer_seq, token; an IP's lifetimes don't
+    overlap. Returns seq, issued_at, expires_at, issuer_seq, token.
     """
-    cand = issuances.withColumn("_b", _bucket(F.col("issued_at"), ttl)).withColumn(
-        "b", F.explode(F.array(F.col("_b"), F.col("_b") + 1))
-    ).drop("_b")
+    buckets = F.sequence(_bucket(F.col("issued_at"), ttl), _bucket(F.col("expires_at"), ttl))
+    cand = issuances.withColumn("b", F.explode(buckets))
     req = reqs.withColumn("b", _bucket(F.col("t"), ttl))
     joined = req.join(cand, ["ip", "b"]).filter(
         (F.col("issued_at") < F.col("t"))

@@ -4,8 +4,7 @@ A valid request issues a token when its IP has none yet or when it arrives at
 or after the expiry of the IP's latest token; otherwise it is a cache hit and
 gets the live token unchanged. Each issuance depends on the previous
 issuance, not on the previous request, so this is neither a session window nor
-a lag. Most IPs are decided by an ordered fold per IP; IPs with very many
-requests by the parallel method in ``token_jumps`` (see ``token_chain``).
+a lag. ``token_jumps`` finds the issuances, in parallel also within a busy IP.
 
 The token is the padded Base64 text of SHA-256 over '<ip>-<client timestamp>'.
 It is an unkeyed hash of two client-supplied values, so it identifies a
@@ -14,8 +13,6 @@ session but is not a secret.
 
 import datetime as dt
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -69,116 +66,24 @@ def token_text(ip, client_timestamp):
     return F.base64(F.unhex(F.sha2(F.concat(ip, F.lit("-"), client_timestamp), 256)))
 
 
-_CHAIN_SCHEMA = (
-    "seq bigint, ip string, received_at timestamp_ntz, issued_at timestamp_ntz, "
-    "expires_at timestamp_ntz, issuer_seq bigint, issues boolean, "
-    "issuer_timestamp string, prior_token string"
-)
-
-
-def _fold_partition(ttl_ns: int):
-    """Ordered fold over rows sorted by (ip, time, kind, seq).
-
-    kind 0 rows are seeds (a stored live token), kind 1 rows are requests.
-    The only state is the current IP's latest token, so memory stays constant
-    however many rows an IP has.
-    """
-
-    def fold(batches):
-        cur_ip = None
-        state = None  # (issued_ns, expires_ns, issuer_seq, issuer_ts, prior_token)
-        for b in batches:
-            ips = b["ip"].to_numpy(dtype=object)
-            times = b["t"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-            kinds = b["kind"].to_numpy()
-            seqs = b["seq"].to_numpy()
-            tss = b["client_timestamp"].to_numpy(dtype=object)
-            seed_tok = b["seed_token"].to_numpy(dtype=object)
-            seed_exp = b["seed_expires"].to_numpy(dtype="datetime64[ns]").astype(np.int64)
-            out = []
-            for i in range(len(ips)):
-                if ips[i] != cur_ip:
-                    cur_ip = ips[i]
-                    state = None
-                t = int(times[i])
-                if kinds[i] == 0:
-                    state = (t, int(seed_exp[i]), int(seqs[i]), None, seed_tok[i])
-                    continue
-                issues = state is None or t >= state[1]
-                if issues:
-                    state = (t, t + ttl_ns, int(seqs[i]), tss[i], None)
-                out.append((int(seqs[i]), cur_ip, t, state[0], state[1], state[2], issues, state[3], state[4]))
-            if out:
-                frame = pd.DataFrame(
-                    out,
-                    columns=[
-                        "seq", "ip", "received_at", "issued_at", "expires_at",
-                        "issuer_seq", "issues", "issuer_timestamp", "prior_token",
-                    ],
-                )
-                for c in ("received_at", "issued_at", "expires_at"):
-                    frame[c] = pd.to_datetime(frame[c], unit="ns")
-                yield frame
-
-    return fold
-
-
 def latest_prior_tokens(prior: DataFrame) -> DataFrame:
     """The latest stored token per IP: the only one that can still be live."""
     best = F.max_by(F.struct("token", "issued_at", "expires_at", "seq"), F.col("issued_at"))
     return prior.groupBy("ip").agg(best.alias("_t")).select("ip", "_t.*")
 
 
-# An IP with more valid requests than this is issued tokens by the parallel
-# method; others by the ordered fold, one task per IP group.
-HOT_IP_ROWS = 1_000_000
-
-
-def token_chain(
-    valid: DataFrame,
-    ttl_hours: float = TOKEN_TTL_HOURS,
-    prior: DataFrame = None,
-    partitions: int = None,
-    method: str = "auto",
-    hot_rows: int = HOT_IP_ROWS,
-) -> DataFrame:
+def token_chain(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None) -> DataFrame:
     """Decide every valid request in (received_at, seq) order per IP.
 
     ``valid`` has seq, ip, received_at and client_timestamp. ``prior`` is a
     tokens table from an earlier run; its latest token per IP seeds the state,
-    so a token live across a run boundary is honoured.
+    so a token live across a run boundary is honoured until its own expiry,
+    whatever the lifetime is now.
 
     Returns one row per request: the token it receives (issued by it or an
     earlier request), its issuance and expiry, and whether it issued.
-
-    ``method``: "fold" streams each IP's requests through one task in order;
-    "jump" is parallel within an IP (see ``token_jumps``); "auto" counts the
-    requests per IP (a partial aggregation) and sends IPs with more than
-    ``hot_rows`` requests to "jump" and the rest to "fold". The list of such
-    IPs has at most rows / hot_rows entries, which bounds its broadcast.
     """
-    if method == "fold":
-        return _fold_chain(valid, ttl_hours, prior, partitions)
-    if method == "jump":
-        return _jump_chain(valid, ttl_hours, prior)
-    if method != "auto":
-        raise ValueError(f"unknown method {method!r}")
     valid = cut_lineage(valid.select("seq", "ip", "received_at", "client_timestamp"))
-    hot = valid.groupBy("ip").count().filter(F.col("count") > hot_rows).select("ip")
-    hot = cut_lineage(hot)
-    if hot.isEmpty():
-        return _fold_chain(valid, ttl_hours, prior, partitions)
-    hot = F.broadcast(hot)
-    cold_prior = hot_prior = None
-    if prior is not None:
-        cold_prior = prior.join(hot, "ip", "left_anti")
-        hot_prior = prior.join(hot, "ip", "left_semi")
-    return _fold_chain(valid.join(hot, "ip", "left_anti"), ttl_hours, cold_prior, partitions).unionByName(
-        _jump_chain(valid.join(hot, "ip", "left_semi"), ttl_hours, hot_prior)
-    )
-
-
-def _jump_chain(valid: DataFrame, ttl_hours: float, prior: DataFrame) -> DataFrame:
     ttl = dt.timedelta(hours=ttl_hours)
     reqs = valid.select("ip", F.col("received_at").alias("t"), "seq", "client_timestamp")
     if prior is not None:
@@ -215,48 +120,6 @@ def _jump_chain(valid: DataFrame, ttl_hours: float, prior: DataFrame) -> DataFra
     )
 
 
-def _fold_chain(
-    valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None, partitions: int = None
-) -> DataFrame:
-    """The ordered fold: IP-partitioned, sorted rows streamed through mapInPandas.
-
-    The rows are hash-partitioned by IP and sorted within partitions; the fold
-    then streams through each partition holding one IP's state at a time.
-    """
-    ttl_ns = int(dt.timedelta(hours=ttl_hours).total_seconds() * 1_000_000_000)
-    reqs = valid.select(
-        "ip",
-        F.col("received_at").alias("t"),
-        F.lit(1).alias("kind"),
-        "seq",
-        "client_timestamp",
-        F.lit(None).cast("string").alias("seed_token"),
-        F.lit(None).cast("timestamp_ntz").alias("seed_expires"),
-    )
-    if prior is not None:
-        seeds = latest_prior_tokens(prior).select(
-            "ip",
-            F.col("issued_at").alias("t"),
-            F.lit(0).alias("kind"),
-            "seq",
-            F.lit(None).cast("string").alias("client_timestamp"),
-            F.col("token").alias("seed_token"),
-            F.col("expires_at").alias("seed_expires"),
-        )
-        reqs = reqs.unionByName(seeds)
-    n = partitions or int(valid.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chained = (
-        reqs.repartition(n, "ip")
-        .sortWithinPartitions("ip", "t", "kind", "seq")
-        .mapInPandas(_fold_partition(ttl_ns), _CHAIN_SCHEMA)
-    )
-    token = F.coalesce(F.col("prior_token"), token_text(F.col("ip"), F.col("issuer_timestamp")))
-    return chained.select(
-        "seq", "ip", "received_at", "issued_at", "expires_at", "issuer_seq", "issues",
-        token.alias("token"),
-    )
-
-
 def issue_tokens(chain: DataFrame) -> DataFrame:
     """The tokens table: one row per issuance."""
     return chain.filter(F.col("issues")).select(

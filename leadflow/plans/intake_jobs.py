@@ -22,7 +22,7 @@ from leadflow.plans.settings import (
 from leadflow.plans.token_jobs import tokens_table
 from leadflow.sources import queue as q
 from leadflow.sources.tables import read_table
-from leadflow.sources.workspace import cut_lineage, new_run_dir, persist
+from leadflow.sources.workspace import new_run_dir, persist
 
 
 # Reference SQL (over a view named delivery_responses) for
@@ -90,15 +90,17 @@ def process(
     queue_errors: DataFrame = None,
     param: str = RETRY_PARAM,
     topic: str = FAILURE_TOPIC,
+    queue: str = None,
+    queue_format: str = "parquet",
 ) -> IntakeRun:
     """Authorise, convert, deliver (once), route, and queue failed first attempts.
 
     Every step that has an effect is persisted once under run_dir: the call
     answers, the outcomes table and the envelopes, which are then appended to
-    the failure queue at run_dir/queue.
+    the failure queue at ``queue`` (by default the folder run_dir/queue).
     """
     # Authorisation feeds both delivery and routing: computed once.
-    auth = cut_lineage(itk.authorize_submissions(subs, tokens, key, param, keep=["body"]))
+    auth = persist(itk.authorize_submissions(subs, tokens, key, param, keep=["body"]), f"{run_dir}/authorised")
     accepted = auth.filter(F.col("auth_result").isin(itk.ACCEPTED))
     answers = post_leads(itk.render_lead_xml(accepted), transport, f"{run_dir}/delivery_answers")
     deliveries = itk.classify_deliveries(answers, success_codes)
@@ -107,11 +109,11 @@ def process(
     outcomes = persist(itk.route_submissions(auth.drop("body"), deliveries), f"{run_dir}/outcomes")
     queued = outcomes.filter(F.col("route") == "queued").select("seq")
     envelopes = persist(
-        env.build_envelopes(queued.join(subs.select("seq", "body"), "seq")),
+        env.build_envelopes(queued.join(auth.select("seq", "body"), "seq")),
         f"{run_dir}/envelopes",
     )
-    queue_path = f"{run_dir}/queue"
-    q.publish_queue(envelopes, queue_path, topic=topic)
+    queue_path = queue or f"{run_dir}/queue"
+    q.publish_queue(envelopes, queue_path, topic=topic, format=queue_format)
     return IntakeRun(outcomes, auth.drop("body"), answers, envelopes, queue_path)
 
 
@@ -162,9 +164,7 @@ def build_envelopes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routes without side effects: recorded answers joined by seq."""
     recorded = read_table(spark, tables_dir, "delivery_responses")
-    deliveries = itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES).join(
-        recorded.select("seq", "queue_error"), "seq"
-    )
+    deliveries = itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES, keep=["queue_error"])
     return itk.route_submissions(authorized(spark, tables_dir), deliveries)
 
 

@@ -32,9 +32,7 @@ def _tokens(spark, tables_dir) -> DataFrame:
 def _routes(spark, tables_dir, keep=(), tokens: DataFrame = None) -> DataFrame:
     """Route of every submission from the recorded answers (no side effects)."""
     recorded = read_table(spark, tables_dir, "delivery_responses")
-    deliveries = itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES).join(
-        recorded.select("seq", "queue_error"), "seq"
-    )
+    deliveries = itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES, keep=["queue_error"])
     auth = ij.authorized(spark, tables_dir, keep=keep, tokens=tokens)
     return itk.route_submissions(auth, deliveries, keep=["client_ip", "is_retry", *keep])
 

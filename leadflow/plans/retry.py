@@ -18,8 +18,10 @@ from leadflow.operators import envelopes as env
 from leadflow.operators import retry as rt
 from leadflow.operators import tracking as trk
 from leadflow.sources.snapshots import SnapshotStore
+from leadflow.sources.workspace import new_run_dir, persist
 
-ATTEMPTS = "attempts"
+REQUESTS, ANSWERS, ATTEMPTS = "requests", "answers", "attempts"
+REQUEST_SCHEMA = "request_id string, attempt int, payload string"
 ATTEMPT_SCHEMA = (
     "request_id string, attempt int, payload string, code int, "
     "last_retry_status string, last_response string"
@@ -61,12 +63,10 @@ def run_summary(
     )
 
 
-def retry_requests(work: DataFrame, payloads: DataFrame) -> DataFrame:
+def retry_requests(work: DataFrame) -> DataFrame:
     """What a pass posts: request_id, attempt number and the JSON payload."""
-    bodies = rt.build_retry_payloads(payloads)
-    return work.join(bodies, "request_id").select(
-        "request_id", (F.col("retry_count") + 1).cast("int").alias("attempt"), "payload"
-    )
+    attempt = (F.col("retry_count") + 1).cast("int").alias("attempt")
+    return work.select("request_id", attempt, rt.payload_text().alias("payload"))
 
 
 def run_retry_pass(
@@ -98,9 +98,15 @@ def run_retry_pass(
 
     log = store.read_artifact(ATTEMPTS, target, ATTEMPT_SCHEMA)
     if log is None:
-        requests = retry_requests(work, payloads)
-        responses = transport.send(requests, "request_id", "payload")
-        results = rt.classify_retry_results(responses)
+        # Requests and answers are saved before anything uses them, so a later step
+        # that fails, here or in the next run, never posts a lead again.
+        path = store.committed(ANSWERS, target)
+        if path is None:
+            requests = store.save_artifact(retry_requests(work), REQUESTS, target)
+            store.save_artifact(transport.send(requests, "request_id", "payload"), ANSWERS, target)
+            path = store.committed(ANSWERS, target)
+        requests = store.read_artifact(REQUESTS, target, REQUEST_SCHEMA)
+        results = rt.classify_retry_results(store.spark.read.parquet(path))
         attempts = requests.join(results, "request_id").select(
             "request_id", "attempt", "payload", "code", "last_retry_status", "last_response"
         )
@@ -143,6 +149,17 @@ def settle(
         k += 1
 
 
+def run_retry_service(spark: SparkSession, queue: DataFrame, store_root: str, transport, now) -> RetryPass:
+    """One scheduled run: a pass over the queue, from the last run's tracking table.
+
+    ``queue`` is what ``sources.queue.read_queue`` gives for the failure queue,
+    ``store_root`` the folder of the tracking table, which the first run creates. A
+    run that stopped half-way is completed by the next one.
+    """
+    leads = persist(env.extract_leads(queue), new_run_dir(spark, "retry-service-leads"))
+    return run_retry_pass(leads, SnapshotStore(spark, store_root, schemas.TRACKING), transport, now)
+
+
 def new_tracking_store(spark: SparkSession, root: str, seed: DataFrame = None) -> SnapshotStore:
     """A tracking store at root, optionally starting from a copy of seed."""
     store = SnapshotStore(spark, root, schemas.TRACKING)

@@ -5,6 +5,8 @@ call for a request id returns its recorded row. Jobs that write keep their
 outputs in a fresh folder of the session's workspace.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,13 @@ from leadflow.operators import retry as rt
 from leadflow.operators import tracking as trk
 from leadflow.operators.delivery import RecordedTransport, resubmit_leads as post_payloads
 from leadflow.plans import failure_queue as fq
-from leadflow.plans.retry import new_tracking_store, retry_requests, run_retry_pass, settle
+from leadflow.plans.retry import (
+    new_tracking_store,
+    retry_requests,
+    run_retry_pass,
+    run_retry_service,
+    settle,
+)
 from leadflow.plans.settings import REPLAY_NOW
 from leadflow.sources.tables import read_table
 from leadflow.sources.workspace import new_run_dir, persist
@@ -259,7 +267,7 @@ def resubmit_leads(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> Data
     tracking = trk.register_requests(store.read(), env.distinct_request_ids(leads), now)
     payloads = env.latest_payloads(leads)
     work = trk.attach_payloads(trk.eligible_retries(tracking), payloads)
-    requests = retry_requests(work, payloads)
+    requests = retry_requests(work)
     return post_payloads(requests, _recorded_endpoint(spark, tables_dir), f"{run}/responses")
 
 
@@ -274,3 +282,17 @@ def retry_outcomes_by_attempt(spark: SparkSession, tables_dir: str, now=REPLAY_N
     counts = attempts.groupBy("attempt", "last_retry_status").agg(F.count(F.lit(1)).alias("requests"))
     per_attempt = F.sum("requests").over(Window.partitionBy("attempt"))
     return counts.withColumn("share", (F.col("requests") / per_attempt).cast("double"))
+
+
+#: When the recorded weeks' scheduled runs take place.
+SERVICE_RUNS = [dt.datetime(2025, 3, day) for day in (10, 17, 24, 31)]
+
+
+def retry_service(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracking table after weekly runs over a queue that grows in between."""
+    queue = fq.scan_queue(spark, tables_dir)
+    root = new_run_dir(spark, "retry-service")
+    for now in SERVICE_RUNS:
+        arrived = queue.where(F.col("timestamp") < F.timestamp_seconds(F.lit(int(now.replace(tzinfo=dt.timezone.utc).timestamp()))))
+        done = run_retry_service(spark, arrived, root, _recorded_endpoint(spark, tables_dir), now)
+    return done.tracking

@@ -118,7 +118,25 @@ RESPONSE_FIELDS = StructType(
     ]
 )
 
+DELIVERY_CALLS = StructType(
+    [
+        StructField("seq", LongType()),
+        StructField("attempt", IntegerType()),
+        StructField("sent_at", TimestampNTZType()),
+        StructField("answered_at", TimestampNTZType()),
+        StructField("status_code", IntegerType()),
+        StructField("body", StringType()),
+        StructField("error_kind", StringType()),
+        StructField("error", StringType()),
+    ]
+)
+
+#: The tracking table as it stood at several times.
+TRACKING_HISTORY = StructType([*TRACKING.fields, StructField("snapshot_at", TimestampNTZType())])
+
 TABLES = {
+    "delivery_calls": DELIVERY_CALLS,
+    "tracking_history": TRACKING_HISTORY,
     "token_requests": TOKEN_REQUESTS,
     "submissions": SUBMISSIONS,
     "delivery_responses": DELIVERY_RESPONSES,
@@ -128,6 +146,7 @@ TABLES = {
 }
 
 __all__ = [
+    "DELIVERY_CALLS",
     "DELIVERY_RESPONSES",
     "ENVELOPE",
     "LEAD",
@@ -140,4 +159,5 @@ __all__ = [
     "TOKEN_REQUESTS",
     "TRACKING",
     "TRACKING_COLUMNS",
+    "TRACKING_HISTORY",
 ]

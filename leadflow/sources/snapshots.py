@@ -25,7 +25,7 @@ class SnapshotStore:
         self._log = None
 
     # -- commit log -----------------------------------------------------------
-    def _entries(self) -> list:
+    def entries(self) -> list:
         """The commit log, read once per store object and kept current.
 
         It is metadata (one small row per commit), and the store has a single
@@ -39,18 +39,19 @@ class SnapshotStore:
                 self._log = []
         return self._log
 
-    def _record(self, kind: str, version: int, path: str) -> None:
-        row = self.spark.createDataFrame([(kind, version, path)], _COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
-        self._entries().append((kind, version, path))
+    def record(self, *entries: tuple[str, int, str]) -> None:
+        """Commit artifacts (kind, version, path): all of them or none."""
+        rows = self.spark.createDataFrame(entries, _COMMIT_SCHEMA)
+        rows.coalesce(1).write.mode("append").json(f"{self.root}/_commits")
+        self.entries().extend(entries)
 
     def committed(self, kind: str, version: int):
         """Path of a committed artifact, or None."""
-        paths = [p for k, v, p in self._entries() if k == kind and v == version]
+        paths = [p for k, v, p in self.entries() if k == kind and v == version]
         return max(paths) if paths else None
 
     def latest_version(self):
-        versions = [v for k, v, _ in self._entries() if k == "snapshot"]
+        versions = [v for k, v, _ in self.entries() if k == "snapshot"]
         return max(versions) if versions else None
 
     # -- snapshots ------------------------------------------------------------
@@ -77,19 +78,19 @@ class SnapshotStore:
         latest = self.latest_version()
         version = 1 if latest is None else latest + 1
         path = self.write_uncommitted(df, "snapshot", version)
-        self._record("snapshot", version, path)
+        self.record(("snapshot", version, path))
         return version
 
     # -- artifacts tied to a version (attempt logs and the like) --------------
     def save_artifact(self, df: DataFrame, kind: str, version: int) -> DataFrame:
         path = self.write_uncommitted(df, kind, version)
-        self._record(kind, version, path)
+        self.record((kind, version, path))
         return self.spark.read.schema(df.schema).parquet(path)
 
     def artifact_paths(self, kind: str) -> list:
         """One committed path per version of an artifact kind, in version order."""
         best = {}
-        for k, v, p in self._entries():
+        for k, v, p in self.entries():
             if k == kind:
                 best[v] = max(best.get(v, p), p)
         return [best[v] for v in sorted(best)]

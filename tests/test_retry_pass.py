@@ -41,7 +41,7 @@ def test_pass_laws(spark, tables, cycle):
     attempted = {r["request_id"]: r for r in done.attempts.collect()}
     for rid, r in attempted.items():
         b = before[rid]
-        assert b["last_retry_status"] != "Success" and b["retry_count"] < 4 or True
+        assert b["last_retry_status"] != "Success" and b["retry_count"] < 4
     rows = done.tracking.collect()
     for r in rows:
         if r["request_id"] in attempted:

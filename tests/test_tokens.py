@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import random
 
 import pyarrow.parquet as pq
 import pytest
@@ -156,8 +157,7 @@ def _valid(spark, rows):
     return spark.createDataFrame(rows, "seq bigint, ip string, received_at timestamp_ntz, client_timestamp string")
 
 
-@pytest.mark.parametrize("method", ["fold", "jump"])
-def test_methods_on_ties_and_exact_expiry(spark, method):
+def test_ties_and_exact_expiry(spark):
     day = dt.timedelta(hours=24)
     rows = [
         (5, "a", T0, "x"), (3, "a", T0, "y"),            # same instant: seq 3 first
@@ -166,27 +166,35 @@ def test_methods_on_ties_and_exact_expiry(spark, method):
         (9, "a", T0 + 2 * day - dt.timedelta(microseconds=1), "v"),  # still live
         (1, "b", T0 + dt.timedelta(hours=3), "u"),
     ]
-    chain = {r["seq"]: r for r in tok.token_chain(_valid(spark, rows), method=method).collect()}
+    chain = {r["seq"]: r for r in tok.token_chain(_valid(spark, rows)).collect()}
     assert {s for s, r in chain.items() if r["issues"]} == {3, 7, 1}
     assert chain[5]["issuer_seq"] == 3 and chain[8]["issuer_seq"] == 7 and chain[9]["issuer_seq"] == 7
 
 
-def test_parallel_method_matches_fold(spark, data_root):
-    from leadflow.plans import token_jobs
+def fold_tokens(rows, lifetime, stored):
+    """Every request's (issued_at, expires_at, issuer) by one ordered pass per IP."""
+    live = {ip: (issued, expires, seq) for ip, issued, expires, seq in stored}
+    out = {}
+    for seq, ip, at, _ in sorted(rows, key=lambda r: (r[1], r[2], r[0])):
+        if ip not in live or at >= live[ip][1]:
+            live[ip] = (at, at + lifetime, seq)
+        out[seq] = live[ip]
+    return out
 
-    tables = f"{data_root}/sf0.01"
-    valid = tok.valid_requests(token_jobs.validated_requests(spark, tables))
-    key = lambda r: tuple("" if v is None else str(v) for v in r)
-    fold = sorted(map(tuple, tok.token_chain(valid, method="fold").collect()), key=key)
-    jump = sorted(map(tuple, tok.token_chain(valid, method="jump").collect()), key=key)
-    mixed = sorted(map(tuple, tok.token_chain(valid, method="auto", hot_rows=5).collect()), key=key)
-    assert fold == jump == mixed
-    cut = ntz_literal(token_jobs.INCREMENTAL_CUTOFF)
-    first = tok.issue_tokens(tok.token_chain(valid.filter(F.col("received_at") < cut), method="fold"))
-    later = valid.filter(F.col("received_at") >= cut)
-    a = sorted(map(tuple, tok.token_chain(later, prior=first, method="fold").collect()), key=key)
-    b = sorted(map(tuple, tok.token_chain(later, prior=first, method="jump").collect()), key=key)
-    assert a == b
+
+@pytest.mark.parametrize("stored_hours", [0, 24, 72])
+def test_every_request_is_answered_also_by_stored_tokens_of_another_lifetime(spark, stored_hours):
+    rng = random.Random(stored_hours)
+    rows = [(k, f"10.0.0.{rng.randrange(4)}", T0 + dt.timedelta(minutes=rng.randrange(20_000)), f"t{k}") for k in range(600)]
+    stored = [("10.0.0.1", T0 - dt.timedelta(hours=1), T0 + dt.timedelta(hours=stored_hours - 1), 9001)] if stored_hours else []
+    prior = spark.createDataFrame(
+        [(ip, "stored token", issued, expires, seq) for ip, issued, expires, seq in stored],
+        "ip string, token string, issued_at timestamp_ntz, expires_at timestamp_ntz, seq bigint",
+    )
+    got = tok.token_chain(_valid(spark, rows), ttl_hours=24, prior=prior).collect()
+    assert len(got) == len(rows)
+    assert {r.seq: (r.issued_at, r.expires_at, r.issuer_seq) for r in got} == fold_tokens(rows, dt.timedelta(hours=24), stored)
+    assert all((r.token == "stored token") == (r.issuer_seq == 9001) and r.issues == (r.issuer_seq == r.seq) for r in got)
 
 
 def independent_validation(body):
