@@ -14,7 +14,8 @@
    links are the groups of near duplicates.
 
 A set pair at the threshold shares no bucket with a chance below 1 in 100,000, and
-is estimated more than ``MARGIN`` too low with a chance below 1 in 500.
+is estimated more than ``MARGIN`` too low with a chance below 1 in 500. Their first
+common band is told by the low bits, which agree by chance in 1 of a million bands.
 
 Texts of fewer words than a shingle have one shingle, their whole word sequence. Texts
 without words, null ones too, have none and are linked with nothing.
@@ -111,7 +112,14 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal - chance) / (1 - chance)
 
 
-def pairs_with_centre(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, least: float) -> Iterator[tuple]:
+def first_common_band(one: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The first band in which each packed signature agrees with ``one``."""
+    other = np.ascontiguousarray(one ^ many).view(np.uint8)
+    equal = np.stack([other >> 4 == 0, other & 15 == 0], axis=-1).reshape(len(many), MINIMA)
+    return equal[:, : BANDS * BAND_ROWS].reshape(len(many), BANDS, BAND_ROWS).all(axis=-1).argmax(axis=1)
+
+
+def pairs_with_centre(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
     """Each set with the one most like the others (measured on 64 of them)."""
     centre = 0
     if len(ids) > 2:
@@ -122,18 +130,22 @@ def pairs_with_centre(packed: np.ndarray, ids: np.ndarray, components: np.ndarra
     yield ids[near], np.full(near.sum(), ids[centre])
 
 
-def pairs_across(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, least: float) -> Iterator[tuple]:
-    """Sets of different components that may be similar enough."""
+def pairs_across(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
+    """Sets of different components that may be similar enough.
+
+    Sets that share several buckets are paired in that of their first common band.
+    """
     if (components == components[0]).all():
         return
-    names, members = np.unique(components, return_inverse=True)
+    _, members = np.unique(components, return_inverse=True)
     largest = np.argmax(np.bincount(members))
     outside = np.flatnonzero(members != largest)
     for at in outside:
         near = (components != components[at]) & (estimated_similarity(packed[at], packed) >= least)
-        near &= (members == largest) | (ids < ids[at])
-        if near.any():
-            yield ids[near], np.full(near.sum(), ids[at])
+        near = np.flatnonzero(near & ((members == largest) | (ids < ids[at])))
+        near = near[first_common_band(packed[at], packed[near]) == band]
+        if len(near):
+            yield ids[near], np.full(len(near), ids[at])
 
 
 def bucket_pairs(members: DataFrame, pair: Callable, least: float) -> DataFrame:
@@ -151,21 +163,21 @@ def bucket_pairs(members: DataFrame, pair: Callable, least: float) -> DataFrame:
             bounds = np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)]
             if batch is not None:  # the last bucket may go on in the next batch
                 bounds = bounds[:-1]
-            ids, components = held.column("set_id").to_numpy(), held.column("component").to_numpy()
+            ids, components, bands = (held.column(name).to_numpy() for name in ("set_id", "component", "band"))
             whole = held.slice(0, bounds[-1])
             packed = np.frombuffer(b"".join(whole.column("signature").to_pylist()), np.uint64).reshape(whole.num_rows, -1)
             found = [
                 pairs
                 for low, high in zip(bounds[:-1], bounds[1:])
                 if high - low > 1
-                for pairs in pair(packed[low:high], ids[low:high], components[low:high], least)
+                for pairs in pair(packed[low:high], ids[low:high], components[low:high], bands[low], least)
             ]
             held = held.slice(bounds[-1])
             if found:
                 a, b = map(np.concatenate, zip(*found))
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    ordered = members.select("key", "set_id", "component", "signature").repartition("key").sortWithinPartitions("key")
+    ordered = members.select("key", "band", "set_id", "component", "signature").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
@@ -198,7 +210,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     sets = save(sets, "sets")
 
-    keyed = sets.select("set_id", F.explode("bands").alias("key"))
+    keyed = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = keyed.join(shared, "key").join(sets.select("set_id", "signature"), "set_id")
     members = save(members, "buckets")
