@@ -1,16 +1,18 @@
-"""Strict JSON helpers (RFC 8259) as vectorised pandas UDFs.
+"""Strict JSON helpers (RFC 8259).
 
-Spark's JSON reader is lenient: it accepts single quotes and ignores trailing
-text. The jobs must tell strict JSON from everything else, keep members in
-source order (XML conversion) and see the type of each value, so these few
-per-row rules run as Arrow-batched Python. Each helper is small and pure; the
-surrounding work (joins, grouping, typed extraction) stays in Spark.
+``json_kind`` tells strict JSON from everything else with built-in functions.
+The other rules must keep members in source order (XML conversion) or see the
+type of each value, which Spark's reader does not show, so they run as
+Arrow-batched Python. Each helper is small and pure; the surrounding work
+(joins, grouping, typed extraction) stays in Spark.
 """
 
 import json
 import re
 
 import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
@@ -71,24 +73,37 @@ def _loads_typed(text: str):
     return json.loads(text, parse_constant=_reject_constant)
 
 
-def json_kind(text) -> str:
-    """'missing', 'malformed', 'not_object' or 'object'."""
-    if text is None or text.strip() == "":
-        return "missing"
-    try:
-        value = _loads_pairs(text)
-    except (ValueError, RecursionError):
-        return "malformed"
-    return "object" if isinstance(value, _Obj) else "not_object"
+# What Spark's reader takes beyond the standard is switched off, and so are its limits
+# on the length of numbers and strings.
+STRICT_JSON = {
+    "maxNumLen": "2147483647",
+    "maxStringLen": "2147483647",
+    "allowSingleQuotes": "false",
+    "allowUnquotedFieldNames": "false",
+    "allowNumericLeadingZeros": "false",
+    "allowNonNumericNumbers": "false",
+    "mode": "PERMISSIVE",
+}
 
+_BLANK = r"(?U)^[\s\x1c-\x1f]*\z"
 
-@pandas_udf(_STRING)
-def json_kind_udf(texts: pd.Series) -> pd.Series:
-    """Classify each text as 'missing', 'malformed', 'not_object' or 'object'."""
-    return texts.map(json_kind)
 
+def json_kind(text: Column) -> Column:
+    """'missing', 'malformed', 'not_object' or 'object'.
 
-json_kind_udf = json_kind_udf.asNondeterministic()
+    Spark's reader ignores what follows the first value. So the text is read as the
+    only element of an array, and as a member with another one behind it: only a
+    single whole value fits both. Over 1,000 levels of nesting count as malformed.
+    """
+    alone = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
+    followed = F.from_json(F.concat(F.lit('{"v":'), text, F.lit(',"z":"1"}')), "v string, z string", STRICT_JSON)
+    one_value = F.coalesce((F.size(alone) == 1) & (followed["z"] == "1"), F.lit(False))
+    return (
+        F.when(text.isNull() | text.rlike(_BLANK), "missing")
+        .when(~one_value, "malformed")
+        .when(text.rlike(r"^\s*\{"), "object")
+        .otherwise("not_object")
+    )
 
 
 def _member_text(value):

@@ -9,17 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadflow import schemas
-from leadflow.functions.json_text import json_kind_udf
-
-# Strict reading of a JSON text that is already known to be well-formed.
-_JSON_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowUnquotedFieldNames": "false",
-    "allowNumericLeadingZeros": "false",
-    "allowNonNumericNumbers": "false",
-    "mode": "PERMISSIVE",
-}
-
+from leadflow.functions.json_text import STRICT_JSON, json_kind
 
 def _classified(queue: DataFrame) -> DataFrame:
     """Queue rows with the typed envelope fields and the rejection reason.
@@ -37,9 +27,9 @@ def _classified(queue: DataFrame) -> DataFrame:
         empty.alias("_empty"),
         F.when(~empty & utf8, text).alias("_text"),
     )
-    df = df.withColumn("_kind", F.when(F.col("_text").isNotNull(), json_kind_udf("_text")))
+    df = df.withColumn("_kind", F.when(F.col("_text").isNotNull(), json_kind(F.col("_text"))))
     parsed = F.from_json(
-        F.when(F.col("_kind") == "object", F.col("_text")), schemas.ENVELOPE, _JSON_OPTIONS
+        F.when(F.col("_kind") == "object", F.col("_text")), schemas.ENVELOPE, STRICT_JSON
     )
     df = df.withColumn("_env", parsed)
     request_id = F.col("_env.RequestId")
@@ -199,7 +189,7 @@ def build_envelopes(submissions: DataFrame, request_id: Column = None) -> DataFr
     gives the same ids.
     """
     rid = request_id if request_id is not None else uuid5_text(F.col("seq").cast("string"))
-    kind = json_kind_udf(F.col("body"))
+    kind = json_kind(F.col("body"))
     lead_json = F.when(kind.isin("object", "not_object"), F.col("body")).otherwise(F.lit("null"))
     df = submissions.select("seq", rid.alias("request_id"), lead_json.alias("_lead"))
     # {"RequestId":"..."} from to_json, so the id is escaped as JSON text.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadflow.functions.client_id import client_id_failure, decrypt_client_id
-from leadflow.functions.json_text import json_kind_udf, lead_xml_udf
+from leadflow.functions.json_text import lead_xml_udf
 from leadflow.functions.text import null_or_empty, query_param_value
 
 RETRY_PARAM = "retryJob"
@@ -131,11 +131,6 @@ def render_lead_xml(submissions: DataFrame) -> DataFrame:
     return submissions.select("seq", lead_xml_udf(F.col("body")).alias("xml"))
 
 
-def body_kind(col="body"):
-    """'missing', 'malformed', 'not_object' or 'object' for a body text."""
-    return json_kind_udf(F.col(col))
-
-
 def classify_deliveries(responses: DataFrame, success_codes, keep=()) -> DataFrame:
     """is_success and the failure detail of each downstream call.
 

@@ -8,7 +8,7 @@ several joins, so hot client IPs are reduced map-side before any shuffle.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.json_text import json_kind_udf, lead_source_udf
+from leadflow.functions.json_text import json_kind, lead_source_udf
 from leadflow.functions.text import null_or_empty
 from leadflow.functions.time import micros_between
 from leadflow.operators import intake as itk
@@ -222,7 +222,7 @@ def approx_distinct_clients_daily(spark: SparkSession, tables_dir: str) -> DataF
 
 def invalid_lead_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     subs = ij.submissions(spark, tables_dir, ["seq", "received_at", "body"])
-    kind = json_kind_udf(F.col("body"))
+    kind = json_kind(F.col("body"))
     return (
         subs.select("seq", "received_at", kind.alias("kind"), F.char_length("body").cast("int").alias("length"))
         .filter(F.col("kind") != "object")

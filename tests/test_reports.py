@@ -1,12 +1,12 @@
 """Reports checked against plain Python over the same rows, and their laws."""
 
+import json
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.functions.json_text import json_kind
 from leadflow.plans import intake_jobs, reports, retry_jobs, token_jobs
 
 
@@ -74,11 +74,22 @@ def test_activity_and_outcome_laws(spark, tables01):
     assert sources.agg(F.sum("leads")).first()[0] == routes.filter(F.col("route").isin("delivered", "queued")).count()
 
 
+def _kind(text):
+    """Strict JSON by Python's reader, which takes NaN and Infinity unless told not to."""
+    if text is None or not text.strip():
+        return "missing"
+    try:
+        value = json.loads(text, parse_constant=lambda name: int(name))
+    except ValueError:
+        return "malformed"
+    return "object" if isinstance(value, dict) else "not_object"
+
+
 def test_invalid_bodies_brute_force(spark, tables01):
     subs = {r["seq"]: r for r in pq.read_table(f"{tables01}/submissions.parquet").to_pylist()}
     expect = {}
     for seq, r in subs.items():
-        kind = json_kind(r["body"])
+        kind = _kind(r["body"])
         if kind != "object":
             expect[seq] = (kind, None if r["body"] is None else len(r["body"]))
     got = {r["seq"]: (r["kind"], r["length"]) for r in reports.invalid_lead_bodies(spark, tables01).collect()}
