@@ -5,9 +5,10 @@ one response row per call: key, status_code, body, error_kind, error.
 Transport errors become rows (error_kind 'timeout', 'connection' or 'other'),
 never job failures.
 
-* ``HttpTransport`` posts from executors: the rows are spread over a bounded
-  number of partitions, so the partition count caps the concurrency, and each
-  partition reuses one set of headers and settings.
+* ``HttpTransport`` posts from executors, one call at a time in each task. A task
+  makes about ``calls_per_task`` calls, which are made again if it fails. As many
+  calls run at once as the application has task slots: ``spark.cores.max`` (or
+  the executors' number and cores) limits the load on the endpoint.
 * ``RecordedTransport`` answers from a table of recorded responses, keyed like
   the requests; it stands in for the endpoint when replaying logs.
 
@@ -31,6 +32,8 @@ RESPONSE_COLUMNS = ["status_code", "body", "error_kind", "error"]
 # Shortest downstream timeout the intake service accepts, in seconds.
 MIN_DELIVERY_TIMEOUT_S = 5
 
+CALLS_PER_TASK = 200
+
 
 def urllib_post(url: str, data: bytes, headers: dict, timeout: float):
     """POST with the standard library; returns (status_code, body text)."""
@@ -71,7 +74,7 @@ class HttpTransport:
         user: str = None,
         password: str = None,
         idempotency_header: str = "Idempotency-Key",
-        partitions: int = 8,
+        calls_per_task: int = CALLS_PER_TASK,
         post=None,
     ):
         self.url = url + (("?" + query) if query else "")
@@ -80,7 +83,7 @@ class HttpTransport:
         self.user = user
         self.password = password
         self.idempotency_header = idempotency_header
-        self.partitions = partitions
+        self.calls_per_task = calls_per_task
         self.post = post or urllib_post
 
     def send(self, requests: DataFrame, key: str, body: str) -> DataFrame:
@@ -106,11 +109,8 @@ class HttpTransport:
         schema = (
             f"{key} {key_type}, status_code int, body string, error_kind string, error string"
         )
-        return (
-            requests.select(key, body)
-            .repartition(self.partitions)
-            .mapInPandas(call_partition, schema)
-        )
+        tasks = max(1, -(-requests.count() // self.calls_per_task))
+        return requests.select(key, body).repartition(tasks).mapInPandas(call_partition, schema)
 
 
 class RecordedTransport:

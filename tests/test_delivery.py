@@ -4,6 +4,8 @@ import base64
 import socket
 import urllib.error
 
+from pyspark.sql import functions as F
+
 from leadflow.operators import delivery as dl
 
 
@@ -40,6 +42,13 @@ def test_delivery_transport_calls_once_per_row(spark, scratch):
     assert (answers[4]["error_kind"], answers[4]["error"]) == ("other", "unexpected")
 
 
+def test_a_task_makes_few_calls(spark):
+    leads = spark.range(1000).select(F.col("id").alias("seq"), F.lit("<root/>").alias("xml"))
+    transport = dl.delivery_transport("http://api.invalid/leads", user="u", password="p", calls_per_task=50, post=fake_post)
+    calls = transport.send(leads, "seq", "xml").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in calls) == 1000 and max(r["count"] for r in calls) <= 60
+
+
 def test_resubmit_transport_marks_retries(spark, scratch):
     payloads = spark.createDataFrame([("r-1", '{"Id":null,"Val":"v"}')], "request_id string, payload string")
     transport = dl.resubmit_transport("http://intake.invalid/submit", post=fake_post)
