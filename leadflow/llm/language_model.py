@@ -26,7 +26,6 @@ empty: it has its end only. Rows that share a doc_id add up to one score.
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -270,12 +269,14 @@ class Block:
         return sizes, add((own & (counts > 0)).astype(np.int64)), add(np.where(own, np.log10(base), 0.0)), add(score)
 
 
-def _blocks(tables: DataFrame) -> list[list[int]]:
+def _blocks(tokens: DataFrame, filters: DataFrame) -> list[list[int]]:
     """Parts in groups of at most ``BLOCK_BYTES``, or of one part."""
-    sizes = tables.select("part", sum(F.octet_length(c) for c in ("tokens", "token_counts", "sequences", "contexts")).alias("size"))
+    size = lambda df, *names: df.select("part", sum(F.octet_length(name) for name in names).alias("size"))
+    sizes = size(tokens, "tokens", "token_counts").union(size(filters, "sequences", "contexts"))
     groups: list[list[int]] = [[]]
     filled = 0
-    for row in sizes.orderBy("part").collect():  # one short row for each part
+    # One short row for each part.
+    for row in sizes.groupBy("part").agg(F.sum("size").alias("size")).orderBy("part").collect():
         if groups[-1] and filled + row.size > BLOCK_BYTES:
             groups.append([])
             filled = 0
@@ -284,6 +285,28 @@ def _blocks(tables: DataFrame) -> list[list[int]]:
     return groups
 
 
+def _load_block(tokens: DataFrame, filters: DataFrame, group: list[int], n_parts: int, frequent: Frequent) -> Block:
+    """The tables of some parts, read column by column so that few copies exist at once."""
+    in_block = np.zeros(n_parts, bool)
+    in_block[group or slice(None)] = True
+
+    def column(table: DataFrame, name: str) -> dict[int, bytes]:
+        rows = table.where(F.col("part").isin(group) & F.col(name).isNotNull()).select("part", name)
+        return {row[0]: bytes(row[1]) for row in rows.toLocalIterator()}
+
+    def asked(name: str) -> Filters:
+        empty = log_frequency_filter(np.empty(0, np.uint64), np.empty(0, np.int64))
+        return Filters({part: empty for part in np.flatnonzero(in_block).tolist()} | column(filters, name), n_parts)
+
+    sequences, contexts = asked("sequences"), asked("contexts")
+    by_part = column(tokens, "tokens")
+    listed = np.frombuffer(b"".join(by_part.values()), np.uint64)
+    counts_by_part = column(tokens, "token_counts")
+    counts = np.frombuffer(b"".join(counts_by_part[part] for part in by_part), np.int64)
+    order = np.argsort(listed)
+    return Block(in_block, listed[order], counts[order], sequences, contexts, frequent)
+
+
 def score_texts(docs: DataFrame, training: Column, bits_per_entry: int = BITS_PER_ENTRY) -> DataFrame:
     """doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -298,37 +321,12 @@ def score_texts(docs: DataFrame, training: Column, bits_per_entry: int = BITS_PE
     tokens = save(token_table(learned, n_parts), "tokens")
     frequent = frequent_tokens(tokens)
     filters = save(sequence_filters(learned, frequent, n_parts, bits_per_entry), "filters")
-    # Either side may lack a part that the other has.
-    tables = filters.join(tokens.select("part", "tokens", "token_counts"), "part", "full")
     texts = docs.select(F.col("doc_id").cast("long"), "text")
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     sums = None
-    for number, group in enumerate(_blocks(tables)):
-        rows = tables.where(F.col("part").isin(group)).collect()
-        listed = pd.DataFrame(
-            {
-                "token": np.frombuffer(b"".join(row.tokens or b"" for row in rows), np.uint64),
-                "n": np.frombuffer(b"".join(row.token_counts or b"" for row in rows), np.int64),
-            }
-        ).sort_values("token")
-        in_block = np.zeros(n_parts, bool)
-        in_block[group] = True
-        if not group:
-            in_block[:] = True
-        empty = log_frequency_filter(np.empty(0, np.uint64), np.empty(0, np.int64))
-        by_part = lambda name: {p: empty for p in np.flatnonzero(in_block).tolist()} | {row.part: bytes(row[name]) for row in rows if row[name]}
-        block = spark.sparkContext.broadcast(
-            Block(
-                in_block,
-                listed["token"].to_numpy(),
-                listed["n"].to_numpy(),
-                Filters(by_part("sequences"), n_parts),
-                Filters(by_part("contexts"), n_parts),
-                frequent,
-            )
-        )
-        del rows, listed
+    for number, group in enumerate(_blocks(tokens, filters)):
+        block = spark.sparkContext.broadcast(_load_block(tokens, filters, group, n_parts, frequent))
 
         def score(batches, block=block, first=number == 0):
             for piece in slices(batches):
