@@ -117,7 +117,7 @@ def process(
     return IntakeRun(outcomes, auth.drop("body"), answers, envelopes, queue_path)
 
 
-def run_recorded(spark: SparkSession, tables_dir: str) -> IntakeRun:
+def run_recorded(spark: SparkSession, tables_dir: str, queue: str = None) -> IntakeRun:
     recorded = read_table(spark, tables_dir, "delivery_responses")
     return process(
         submissions(spark, tables_dir),
@@ -126,6 +126,7 @@ def run_recorded(spark: SparkSession, tables_dir: str) -> IntakeRun:
         new_run_dir(spark, "intake"),
         key=client_id_key(spark),
         queue_errors=recorded,
+        queue=queue,
     )
 
 
