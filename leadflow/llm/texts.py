@@ -108,7 +108,7 @@ def window_hashes(words: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
     out = np.full(len(words), seed, np.uint64)
     for k in range(width):
         out *= np.uint64(_BASE)
-        out[: len(words) - k] += words[k:]
+        out[: max(0, len(words) - k)] += words[k:]
         out ^= out >> np.uint64(32)
     return mix(out)
 

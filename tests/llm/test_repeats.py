@@ -45,3 +45,8 @@ def test_empty_table_and_repeated_rows(spark):
     frame = spark.createDataFrame([(1, words), (1, words)], "doc_id long, text string")
     assert [r.n_removed for r in repeats.remove_repeats(frame).collect()] == [0, 0]
     assert repeats.remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_fewer_words_than_a_window(spark):
+    frame = spark.createDataFrame([(1, "a b"), (2, "a b")], "doc_id long, text string").coalesce(1)
+    assert [tuple(r)[1:] for r in repeats.remove_repeats(frame).collect()] == [(2, 0, "a b")] * 2
