@@ -29,11 +29,11 @@ def without_repeats(spark, docs, sf_dir):
 
     A text that loses nothing stays as it is, white space included.
     """
-    cut = repeats.remove_repeats(docs).where("n_removed > 0").select(F.col("doc_id").alias("cut_id"), "kept_text")
-    joined = docs.join(cut, docs["doc_id"] == F.col("cut_id"), "left")
-    text = F.coalesce("kept_text", "text")
-    changed = joined.withColumn("text", text).where((F.col("text") != "") | F.col("cut_id").isNull())
-    return changed.withColumn("n_chars", F.when(F.col("cut_id").isNull(), F.col("n_chars")).otherwise(F.char_length("text"))).select(docs.columns)
+    changed = F.col("n_removed") > 0
+    new = {"text": F.when(changed, F.col("kept_text")).otherwise(F.col("text"))}
+    new["n_chars"] = F.when(changed, F.char_length("kept_text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("row.n_chars"))
+    left = repeats.remove_repeats(docs, with_rows=True).where(~changed | (F.col("kept_text") != ""))
+    return left.select(*(new.get(name, F.col("row")[name]).alias(name) for name in docs.columns))
 
 
 def without_benchmarks(spark, docs, sf_dir):

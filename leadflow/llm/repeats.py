@@ -27,6 +27,7 @@ import pyarrow as pa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadflow.llm.texts import (
     mix,
@@ -188,12 +189,16 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     return suffixes.groupBy("part").applyInArrow(find, "doc_id long, windows binary")
 
 
-def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, with_rows: bool = False) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text of every row of ``docs``.
 
-    ``kept_text`` has the words that stay, with one space between them.
+    ``kept_text`` has the words that stay, with one space between them. ``with_rows``
+    adds the text as it was and ``row``, a struct of the other columns, which saves a
+    join with ``docs``.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    extra = ["text", "row"] if with_rows else []
+    row = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
+    docs = docs.select(F.col("doc_id").cast("long"), "text", *([row] if with_rows else []))
     found = repeated_windows(docs, width).groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
 
     def cut(batches):
@@ -211,12 +216,20 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
                 n_removed.append(n_words[-1] - len(words))
                 texts.append(b" ".join(words).decode())
             yield pa.record_batch(
-                [part.column("doc_id"), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_text"],
+                [
+                    part.column("doc_id"),
+                    pa.array(n_words, pa.int64()),
+                    pa.array(n_removed, pa.int64()),
+                    pa.array(texts, pa.string()),
+                    *map(part.column, extra),
+                ],
+                [*names, *extra],
             )
 
+    names = ["doc_id", "n_words", "n_removed", "kept_text"]
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
     joined = docs.join(found, "doc_id", "left")
-    return joined.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string")
+    return joined.mapInArrow(cut, StructType(schema.fields + [docs.schema[name] for name in extra]))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,3 +20,13 @@ def test_no_documents(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, tables).count() == 0
+
+
+def test_only_shortened_texts_change(spark):
+    passage = " ".join(f"w{k}" for k in range(20))
+    rows = [(1, f"{passage}  end", 7, "a"), (2, f"more {passage}", 8, "b"), (3, passage, 9, None), (4, None, None, "d"), (5, "x  y", 4, "e"), (5, "x  y", 4, "e")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, n_chars int, n_removed string")
+    got = corpus_pipeline.without_repeats(spark, docs, None)
+    assert got.columns == docs.columns and got.dtypes == docs.dtypes
+    want = [rows[0], (2, "more", 4, "b"), *rows[3:]]  # the third has nothing left
+    assert sorted(map(tuple, got.collect())) == want
