@@ -1,5 +1,7 @@
 """Physical-plan checks: pushdown, pruning, join strategies, Python stages."""
 
+import re
+
 from leadflow.plans import failure_queue, intake_jobs, retry_jobs, token_jobs
 
 
@@ -16,14 +18,15 @@ def test_eligibility_filter_reaches_the_scan(spark, tables):
 def test_token_check_is_an_equi_join(spark, tables):
     text = plan(intake_jobs.authorize_submissions(spark, tables))
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
-    assert "HashJoin [client_ip" in text or "SortMergeJoin [client_ip" in text
+    # Both the client's IP (or the row's own key, if it needs no check) and its token.
+    assert re.search(r"(HashJoin|SortMergeJoin) \[_key#\d+, coalesce\(auth_token", text)
 
 
-def test_python_runs_only_for_strict_json_and_the_fold(spark, tables):
+def test_python_runs_only_for_token_request_bodies(spark, tables):
     text = plan(intake_jobs.route_submissions(spark, tables))
     assert "BatchEvalPython" not in text  # no row-at-a-time UDFs
-    assert "MapInPandas" in text  # the per-IP issuance fold
-    assert "ArrowEvalPython" not in text  # bodies were validated once, before the fold
+    assert "MapInPandas" not in text  # tokens are issued by joins
+    assert "ArrowEvalPython" not in text  # bodies were validated once, before issuance
     assert plan(token_jobs.validated_requests(spark, tables)).count("ArrowEvalPython") == 1
     assert "ArrowEvalPython" not in plan(retry_jobs.eligible_retries(spark, tables))
     assert "ArrowEvalPython" not in plan(intake_jobs.decode_client_ids(spark, tables))
