@@ -14,8 +14,10 @@
    links are the groups of near duplicates.
 
 A set pair at the threshold shares no bucket with a chance below 1 in 100,000, and
-is estimated more than ``MARGIN`` too low with a chance below 1 in 500. Their first
-common band is told by the low bits, which agree by chance in 1 of a million bands.
+is estimated more than ``MARGIN`` too low with a chance below 1 in 500. Sets that share
+several buckets are paired in their first common one. It is told by 32 bits of each
+bucket's key: sets that are alike often agree in the low bits of a band without
+sharing its bucket.
 
 Texts of fewer words than a shingle have one shingle, their whole word sequence. Texts
 without words, null ones too, have none and are linked with nothing.
@@ -62,7 +64,10 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Each text's set size, set identity (two hashes), signature and band keys."""
+    """Each text's set size, set identity (two hashes), signature and band keys.
+
+    ``codes`` has the low 32 bits of all band keys.
+    """
 
     def sign(batches):
         for part in slices(batches):
@@ -93,12 +98,13 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     pa.array(identity[0].view(np.int64)),
                     pa.array(identity[1].view(np.int64)),
                     pa.array([row.tobytes() for row in packed], pa.binary()),
+                    pa.array([row.tobytes() for row in keys.astype("<u4")], pa.binary()),
                     pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "signature", "bands"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "signature", "codes", "bands"],
             )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, bands array<long>"
+    schema = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, codes binary, bands array<long>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
@@ -113,13 +119,11 @@ def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
 
 
 def first_common_band(one: np.ndarray, many: np.ndarray) -> np.ndarray:
-    """The first band in which each packed signature agrees with ``one``."""
-    other = np.ascontiguousarray(one ^ many).view(np.uint8)
-    equal = np.stack([other >> 4 == 0, other & 15 == 0], axis=-1).reshape(len(many), MINIMA)
-    return equal[:, : BANDS * BAND_ROWS].reshape(len(many), BANDS, BAND_ROWS).all(axis=-1).argmax(axis=1)
+    """The first band in which the codes of each set agree with ``one``."""
+    return (one == many).argmax(axis=1)
 
 
-def pairs_with_centre(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
+def pairs_with_centre(packed: np.ndarray, codes: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
     """Each set with the one most like the others (measured on 64 of them)."""
     centre = 0
     if len(ids) > 2:
@@ -130,7 +134,7 @@ def pairs_with_centre(packed: np.ndarray, ids: np.ndarray, components: np.ndarra
     yield ids[near], np.full(near.sum(), ids[centre])
 
 
-def pairs_across(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
+def pairs_across(packed: np.ndarray, codes: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
     """Sets of different components that may be similar enough.
 
     Sets that share several buckets are paired in that of their first common band.
@@ -143,7 +147,7 @@ def pairs_across(packed: np.ndarray, ids: np.ndarray, components: np.ndarray, ba
     for at in outside:
         near = (components != components[at]) & (estimated_similarity(packed[at], packed) >= least)
         near = np.flatnonzero(near & ((members == largest) | (ids < ids[at])))
-        near = near[first_common_band(packed[at], packed[near]) == band]
+        near = near[first_common_band(codes[at], codes[near]) == band]
         if len(near):
             yield ids[near], np.full(len(near), ids[at])
 
@@ -166,18 +170,19 @@ def bucket_pairs(members: DataFrame, pair: Callable, least: float) -> DataFrame:
             ids, components, bands = (held.column(name).to_numpy() for name in ("set_id", "component", "band"))
             whole = held.slice(0, bounds[-1])
             packed = np.frombuffer(b"".join(whole.column("signature").to_pylist()), np.uint64).reshape(whole.num_rows, -1)
+            codes = np.frombuffer(b"".join(whole.column("codes").to_pylist()), "<u4").reshape(whole.num_rows, -1)
             found = [
                 pairs
                 for low, high in zip(bounds[:-1], bounds[1:])
                 if high - low > 1
-                for pairs in pair(packed[low:high], ids[low:high], components[low:high], bands[low], least)
+                for pairs in pair(packed[low:high], codes[low:high], ids[low:high], components[low:high], bands[low], least)
             ]
             held = held.slice(bounds[-1])
             if found:
                 a, b = map(np.concatenate, zip(*found))
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    ordered = members.select("key", "band", "set_id", "component", "signature").repartition("key").sortWithinPartitions("key")
+    ordered = members.select("key", "band", "set_id", "component", "signature", "codes").repartition("key").sortWithinPartitions("key")
     return ordered.mapInArrow(search, "a long, b long").distinct()
 
 
@@ -206,13 +211,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     signed = save(signatures(docs, width), "signatures")
     identity = ["set_a", "set_b", "n_shingles"]
     sets = signed.where("n_shingles > 0").groupBy(*identity).agg(
-        F.min("doc_id").alias("set_id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
+        F.min("doc_id").alias("set_id"), F.first("signature").alias("signature"), F.first("codes").alias("codes"), F.first("bands").alias("bands")
     )
     sets = save(sets, "sets")
 
     keyed = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = keyed.join(shared, "key").join(sets.select("set_id", "signature"), "set_id")
+    members = keyed.join(shared, "key").join(sets.select("set_id", "signature", "codes"), "set_id")
     members = save(members, "buckets")
     compared = members.select("set_id").distinct()
 
