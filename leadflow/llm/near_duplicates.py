@@ -14,7 +14,8 @@
    links are the groups of near duplicates.
 
 A set pair at the threshold shares no bucket with a chance below 1 in 100,000, and
-is estimated more than ``MARGIN`` too low with a chance below 1 in 500. Sets that share
+is estimated more than ``MARGIN`` too low with a chance below 1 in 100,000 (for
+thresholds of 80% and more). Sets that share
 several buckets are paired in their first common one. It is told by 32 bits of each
 bucket's key: sets that are alike often agree in the low bits of a band without
 sharing its bucket.
@@ -39,7 +40,7 @@ MINIMA = 256
 BITS = 4
 BANDS = 30
 BAND_ROWS = 5
-MARGIN = 0.07
+MARGIN = 0.12
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, MINIMA), dtype=np.uint64) | np.uint64(1)
 _LOW_BIT_OF_GROUP = np.uint64(0x1111111111111111)
 
