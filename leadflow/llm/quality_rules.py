@@ -132,7 +132,7 @@ def _best_condition(rows: DataFrame, edges: list[list[float]], conditions: list[
         .select("poor", F.posexplode("bins").alias("rate", "bin"))
         .groupBy("rate", "bin")
         .agg(F.count_if("poor").alias("poor"), F.count("*").alias("all"))
-        .collect()  # BINS rows a rate at most
+        .collect()  # 4 * BINS rows a rate at most
     )
     total_poor = sum(row.poor for row in counted if row.rate == 0)
     total = sum(row.all for row in counted if row.rate == 0)
@@ -156,14 +156,18 @@ def _best_condition(rows: DataFrame, edges: list[list[float]], conditions: list[
 def learn_rules(labelled: DataFrame) -> list[list[Condition]]:
     """Rules for poor documents, from statistics with a boolean column ``poor``.
 
-    Thresholds are quantiles of each rate. Null labels aren't used.
+    Thresholds are quantiles of each rate, over all rows and over the poor ones: a
+    rate that is 0 for most documents has its other values in few quantiles of all
+    rows. Null labels aren't used.
     """
     known = labelled.where(F.col("poor").isNotNull())
     points = [k / BINS for k in range(1, BINS)]
-    quantiles = known.agg(*(F.percentile_approx(F.expr(rate), points).alias(str(k)) for k, rate in enumerate(RATES.values()))).first()
+    rates = [F.expr(rate) for rate in RATES.values()]
+    measured = [*rates, *(F.when(F.col("poor"), rate) for rate in rates)]
+    quantiles = known.agg(*(F.percentile_approx(rate, points).alias(str(k)) for k, rate in enumerate(measured))).first()
     if quantiles[0] is None:
         return []
-    edges = [sorted(set(own)) for own in quantiles]
+    edges = [sorted({*own, *(of_poor or [])}) for own, of_poor in zip(quantiles[: len(rates)], quantiles[len(rates) :])]
     bins = F.array(*(_bin(rate, own) for rate, own in zip(RATES.values(), edges)))
     rows = known.select("poor", bins.alias("bins"), (F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0).alias("pruning"))
     rows = persist(rows, new_run_dir(labelled.sparkSession, "quality-labels"))

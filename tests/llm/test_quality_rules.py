@@ -45,3 +45,13 @@ def test_learned_rules_find_poor_documents(spark):
     only_base = quality_rules.judge(docs, labels.limit(0)).where("kept").count()
     assert only_base == 900
     assert quality_rules.judge(docs.limit(0), labels).count() == 0
+
+
+def test_rare_kind_of_poor_documents_is_told_apart(spark):
+    rows = []
+    for k in range(1500):
+        poor = k % 40 == 0  # fewer than one quantile of all documents
+        rows.append((k, " ".join(f"w{k * 80 + n}" + "|" * (poor and n % 3 == 0) for n in range(80)), int(not poor)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept = {r.doc_id for r in quality_rules.judge(docs, docs.select("doc_id", "quality")).where("kept").collect()}
+    assert kept == {k for k, _, good in rows if good}
