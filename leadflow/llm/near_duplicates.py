@@ -9,7 +9,9 @@
    those that agree by chance. First each set is paired with the most central one;
    then, once components are known, sets of different components are paired. A
    large family of copies so gives few pairs, not all of them, and no possible link
-   between components goes unchecked.
+   between components goes unchecked. A large bucket is dealt into blocks of about
+   ``BLOCK_SETS`` sets: each block has its own centre, the centres are paired with the
+   most central of them, and the second search compares block with block.
 4. Pairs are links if their full sets are similar enough. Connected components of the
    links are the groups of near duplicates.
 
@@ -29,7 +31,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.components import connected_components
@@ -40,6 +42,7 @@ MINIMA = 256
 BITS = 4
 BANDS = 30
 BAND_ROWS = 5
+BLOCK_SETS = 1000
 MARGIN = 0.12
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, MINIMA), dtype=np.uint64) | np.uint64(1)
 _LOW_BIT_OF_GROUP = np.uint64(0x1111111111111111)
@@ -95,6 +98,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch(
                 [
                     part.column("doc_id"),
+                    part.column("text_hash"),
                     pa.array(sizes.astype(np.int64)),
                     pa.array(identity[0].view(np.int64)),
                     pa.array(identity[1].view(np.int64)),
@@ -102,11 +106,11 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
                     pa.array([row.tobytes() for row in keys.astype("<u4")], pa.binary()),
                     pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64))),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "signature", "codes", "bands"],
+                ["doc_id", "text_hash", "n_shingles", "set_a", "set_b", "signature", "codes", "bands"],
             )
 
-    schema = "doc_id long, n_shingles long, set_a long, set_b long, signature binary, codes binary, bands array<long>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
+    schema = "doc_id long, text_hash long, n_shingles long, set_a long, set_b long, signature binary, codes binary, bands array<long>"
+    return docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash")).mapInArrow(sign, schema)
 
 
 def estimated_similarity(one: np.ndarray, many: np.ndarray) -> np.ndarray:
@@ -124,37 +128,40 @@ def first_common_band(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (one == many).argmax(axis=1)
 
 
-def pairs_with_centre(packed: np.ndarray, codes: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
-    """Each set with the one most like the others (measured on 64 of them)."""
+def pairs_with_centre(rows: dict[str, np.ndarray], least: float) -> Iterator[tuple]:
+    """Each set with the one most like the others (measured on 64 of them).
+
+    The centre of a block is also paired with itself, which tells it to the next search.
+    """
+    packed, ids = rows["signature"], rows["set_id"]
     centre = 0
     if len(ids) > 2:
         step = -(-len(ids) // 64)
         centre = int(np.argmax(sum(estimated_similarity(one, packed) for one in packed[::step])))
     near = estimated_similarity(packed[centre], packed) >= least
-    near[centre] = False
+    near[centre] = rows["blocks"][0] > 1
     yield ids[near], np.full(near.sum(), ids[centre])
 
 
-def pairs_across(packed: np.ndarray, codes: np.ndarray, ids: np.ndarray, components: np.ndarray, band: int, least: float) -> Iterator[tuple]:
+def pairs_across(rows: dict[str, np.ndarray], least: float) -> Iterator[tuple]:
     """Sets of different components that may be similar enough.
 
-    Sets that share several buckets are paired in that of their first common band.
+    Every ``probe`` is compared with the other rows. Sets that share several buckets
+    are paired in that of their first common band.
     """
-    if (components == components[0]).all():
-        return
-    _, members = np.unique(components, return_inverse=True)
-    largest = np.argmax(np.bincount(members))
-    outside = np.flatnonzero(members != largest)
-    for at in outside:
-        near = (components != components[at]) & (estimated_similarity(packed[at], packed) >= least)
-        near = np.flatnonzero(near & ((members == largest) | (ids < ids[at])))
-        near = near[first_common_band(codes[at], codes[near]) == band]
+    probes = np.flatnonzero(rows["probe"])
+    other = {name: values[~rows["probe"]] for name, values in rows.items()}
+    for at in probes:
+        own = rows["set_id"][at]
+        near = (other["component"] != rows["component"][at]) & (~other["outside"] | (other["set_id"] < own))
+        near = np.flatnonzero(near & (estimated_similarity(rows["signature"][at], other["signature"]) >= least))
+        near = near[first_common_band(rows["codes"][at], other["codes"][near]) == rows["band"][at]]
         if len(near):
-            yield ids[near], np.full(len(near), ids[at])
+            yield other["set_id"][near], np.full(len(near), own)
 
 
-def bucket_pairs(members: DataFrame, pair: Callable, least: float) -> DataFrame:
-    """Pairs (a, b) of sets that ``pair`` finds within the buckets of ``members``."""
+def bucket_pairs(dealt: DataFrame, pair: Callable, least: float) -> DataFrame:
+    """Pairs (a, b) of sets that ``pair`` finds among the rows of each ``part``."""
 
     def search(batches):
         held = None
@@ -164,27 +171,59 @@ def bucket_pairs(members: DataFrame, pair: Callable, least: float) -> DataFrame:
                 held = table if held is None else pa.concat_tables([held, table])
             if held is None or not held.num_rows:
                 continue
-            keys = held.column("key").to_numpy()
-            bounds = np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)]
-            if batch is not None:  # the last bucket may go on in the next batch
+            parts = held.column("part").to_numpy()
+            bounds = np.r_[np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]), len(parts)]
+            if batch is not None:  # the last part may go on in the next batch
                 bounds = bounds[:-1]
-            ids, components, bands = (held.column(name).to_numpy() for name in ("set_id", "component", "band"))
             whole = held.slice(0, bounds[-1])
-            packed = np.frombuffer(b"".join(whole.column("signature").to_pylist()), np.uint64).reshape(whole.num_rows, -1)
-            codes = np.frombuffer(b"".join(whole.column("codes").to_pylist()), "<u4").reshape(whole.num_rows, -1)
+            rows = {}
+            for name in whole.column_names:
+                if name in ("signature", "codes"):
+                    kind = np.uint64 if name == "signature" else "<u4"
+                    size = MINIMA * BITS // 64 if name == "signature" else BANDS
+                    rows[name] = np.frombuffer(b"".join(whole.column(name).to_pylist()), kind).reshape(-1, size)
+                else:
+                    rows[name] = whole.column(name).to_numpy()
             found = [
                 pairs
                 for low, high in zip(bounds[:-1], bounds[1:])
-                if high - low > 1
-                for pairs in pair(packed[low:high], codes[low:high], ids[low:high], components[low:high], bands[low], least)
+                for pairs in pair({name: values[low:high] for name, values in rows.items()}, least)
             ]
             held = held.slice(bounds[-1])
             if found:
                 a, b = map(np.concatenate, zip(*found))
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    ordered = members.select("key", "band", "set_id", "component", "signature", "codes").repartition("key").sortWithinPartitions("key")
-    return ordered.mapInArrow(search, "a long, b long").distinct()
+    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(search, "a long, b long").distinct()
+
+
+def _blocks(n_sets: str) -> Column:
+    return F.ceil(F.col(n_sets) / BLOCK_SETS).cast("int")
+
+
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Sets by block of their bucket, for ``pairs_with_centre``."""
+    return members.select(F.xxhash64("key", "block").alias("part"), "blocks", "set_id", "signature")
+
+
+def block_against_block(placed: DataFrame) -> DataFrame:
+    """Sets of buckets with several components, for ``pairs_across``.
+
+    Probes are the sets outside a bucket's largest component. Each block of them meets
+    each block of the whole bucket in one part.
+    """
+    counted = placed.groupBy("key", "blocks", "component").agg(F.count("*").alias("n"))
+    largest = counted.groupBy("key", "blocks").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("n_outside"))
+    largest = largest.where("n_outside > 0").select(
+        "key", "largest", _blocks("n_outside").alias("probe_blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    )
+    mixed = placed.join(largest, ["key", "block"]).withColumn("outside", F.col("component") != F.col("largest"))
+    columns = ["band", "set_id", "component", "outside", "signature", "codes"]
+    every = F.explode(F.sequence(F.lit(0), F.col("probe_blocks") - 1)).alias("against")
+    others = mixed.select("key", "block", every, F.lit(False).alias("probe"), *columns)
+    own = F.pmod(F.xxhash64("set_id", F.lit("probe")), F.col("probe_blocks")).cast("int").alias("against")
+    probes = mixed.where("outside").select("key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), own, F.lit(True).alias("probe"), *columns)
+    return others.union(probes).select(F.xxhash64("key", "block", "against").alias("part"), "probe", *columns)
 
 
 def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
@@ -200,27 +239,28 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b")
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+def _in_buckets(sets: DataFrame) -> DataFrame:
+    """The sets of every bucket that has several, with the block each is dealt to."""
+    keyed = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", _blocks("n").alias("blocks"))
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block")
+    return keyed.join(shared, "key").select("*", block).join(sets.select("set_id", "signature", "codes"), "set_id")
 
-    Documents are linked if their sets of ``width``-word shingles have at least
-    ``percent`` per cent of their union in common. component_id is the smallest
-    doc_id that links lead to, the document itself included.
-    """
+
+def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """doc_id, text_hash, n_shingles, component_id and kept of every row."""
     spark = docs.sparkSession
     save = lambda df, name: persist(df, new_run_dir(spark, f"near-duplicates-{name}"))
-    signed = save(signatures(docs, width), "signatures")
+    signed = save(signatures(docs, width).withColumn("row", F.monotonically_increasing_id()), "signatures")
     identity = ["set_a", "set_b", "n_shingles"]
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "text_hash"))
     sets = signed.where("n_shingles > 0").groupBy(*identity).agg(
-        F.min("doc_id").alias("set_id"), F.first("signature").alias("signature"), F.first("codes").alias("codes"), F.first("bands").alias("bands")
+        first.alias("first"), *(F.first(name).alias(name) for name in ("signature", "codes", "bands"))
     )
-    sets = save(sets, "sets")
-
-    keyed = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    members = keyed.join(shared, "key").join(sets.select("set_id", "signature", "codes"), "set_id")
-    members = save(members, "buckets")
-    compared = members.select("set_id").distinct()
+    # Numbered in the order of their first rows, so the smallest set of a group has its first row.
+    sets = save(sets.orderBy("first").withColumn("set_id", F.monotonically_increasing_id()), "sets")
+    members = save(_in_buckets(sets), "buckets")
+    compared = sets.join(members.select("set_id").distinct(), "set_id").select("set_id", "first.doc_id", "first.text_hash")
 
     def shingles(batches):
         for part in slices(batches):
@@ -228,21 +268,44 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
             yield pa.record_batch([part.column("set_id"), pa.ListArray.from_arrays(offsets, pa.array(flat.view(np.int64)))], ["set_id", "shingles"])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("set_id"), "text").join(compared, "set_id")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("own_hash"))
+    texts = texts.join(compared, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))).select("set_id", "text")
     full = save(texts.mapInArrow(shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
 
     least = percent / 100 - MARGIN
-    alone = members.withColumn("component", F.col("set_id"))
-    links = save(confirmed(bucket_pairs(alone, pairs_with_centre, least), full, percent), "links")
+    near = save(bucket_pairs(in_blocks(members), pairs_with_centre, least), "pairs")
+    centres = members.where("blocks > 1").join(near.where("a = b").select(F.col("a").alias("set_id")), "set_id")
+    centres = centres.withColumn("block", F.lit(-1)).withColumn("blocks", F.lit(1))
+    near = near.where("a < b").union(bucket_pairs(in_blocks(centres), pairs_with_centre, least)).distinct()
+    links = save(confirmed(near, full, percent), "links")
     known = connected_components(links).select(F.col("node").alias("set_id"), "component")
     placed = members.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    more = confirmed(bucket_pairs(placed, pairs_across, least), full, percent)
+    more = confirmed(bucket_pairs(block_against_block(placed), pairs_across, least), full, percent)
     components = connected_components(links.union(more))
 
     of_set = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
-        *identity, F.coalesce("component", "set_id").alias("component_id")
+        *identity, F.col("first.row").alias("first_row"), "set_id", F.coalesce("component", "set_id").alias("component")
+    )
+    heads = sets.select(F.col("set_id").alias("component"), F.col("first.doc_id").alias("component_id"))
+    of_set = of_set.join(heads, "component")
+    is_first = (F.col("set_id") == F.col("component")) & (F.col("row") == F.col("first_row"))
+    return signed.join(of_set, identity, "left").select(
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce(is_first, F.lit(True)).alias("kept"),
     )
-    return signed.join(of_set, identity, "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles, component_id of every row.
+
+    Documents are linked if their sets of ``width``-word shingles have at least
+    ``percent`` per cent of their union in common. component_id is the smallest
+    doc_id that links lead to, the document itself included.
+    """
+    return _grouped(docs, width, percent).drop("text_hash", "kept")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
