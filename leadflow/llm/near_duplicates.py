@@ -24,6 +24,10 @@ sharing its bucket.
 
 Texts of fewer words than a shingle have one shingle, their whole word sequence. Texts
 without words, null ones too, have none and are linked with nothing.
+
+Rows are told apart by their texts, not by doc_id alone: of rows that repeat id and text
+one is kept, and different texts that share an id are grouped each for itself. A row
+without doc_id comes after all others of its group.
 """
 
 from collections.abc import Callable, Iterator
@@ -299,22 +303,29 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles, component_id of every row.
+    """doc_id, n_shingles, component_id and kept of every row.
 
     Documents are linked if their sets of ``width``-word shingles have at least
     ``percent`` per cent of their union in common. component_id is the smallest
-    doc_id that links lead to, the document itself included.
+    doc_id that links lead to, the document itself included. One row of each group
+    is kept, one with that doc_id.
     """
-    return _grouped(docs, width, percent).drop("text_hash", "kept")
+    return _grouped(docs, width, percent).drop("text_hash")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id."""
-    copies = near_duplicates(docs, width, percent).where("component_id <> doc_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    """One row of each group: one with the smallest doc_id."""
+    rows = _grouped(docs, width, percent).where("n_shingles > 0").groupBy("doc_id", "text_hash")
+    rows = rows.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("n")).where("NOT kept OR n > 1")
+    rows = persist(rows, new_run_dir(docs.sparkSession, "near-duplicates-copies"))
+    same = lambda other: docs["doc_id"].eqNullSafe(other["doc_id"]) & (F.xxhash64(docs["text"]) == other["text_hash"])
+    left = docs.join(rows, same(rows), "left_anti")
+    repeated = rows.where("kept")
+    if repeated.isEmpty():
+        return left
+    return left.union(docs.join(repeated, same(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    found = near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
-    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    return near_duplicates(read_table(spark, tables_dir, "documents"), width=3, percent=85)
