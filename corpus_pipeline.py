@@ -15,8 +15,7 @@ from leadflow.sources.workspace import new_run_dir, persist
 
 def good_documents(spark, docs, sf_dir):
     """Documents that the base rules and the learned quality rules keep."""
-    kept = quality_rules.judge(docs, read_table(spark, sf_dir, "labels")).where("kept").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"] == F.col("kept_id"), "left_semi")
+    return quality_rules.without_poor(docs, read_table(spark, sf_dir, "labels"))
 
 
 def different_documents(spark, docs, sf_dir):

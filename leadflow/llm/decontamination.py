@@ -105,9 +105,13 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that share no window with any benchmark item."""
-    hit = contamination(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit, docs["doc_id"] == F.col("hit_id"), "left_anti")
+    """The documents that share no window with any benchmark item.
+
+    Each row is judged by its own text, also if it has no doc_id or shares one.
+    """
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    hit = contamination(docs.select(row.alias("doc_id"), "text"), items).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"))
+    return docs.join(hit, row == F.col("hit_id"), "left_anti")
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

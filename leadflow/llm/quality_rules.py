@@ -53,11 +53,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     A repeated word lies in a window of three words that the text has twice or
     more. Windows are compared by 64-bit hashes: after sorting, equal ones are
     neighbours, and the positions of those tell how many words they cover.
+    ``text_hash`` tells rows apart that have no doc_id or share one.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     split = texts.select("*", F.array_remove(F.split("text", SPACE_RUN), "").alias("words"))
     hashed = split.select(
         "doc_id",
+        F.xxhash64("text").alias("text_hash"),
         F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -89,6 +91,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_exclamations",
         "n_capitals",
         "n_digits",
+        "text_hash",
     )
 
 
@@ -210,6 +213,13 @@ def judge(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return statistics.withColumn("base_failed", failed).withColumn("kept", ~failed & decision(rules))
 
 
+def without_poor(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that all rules keep, each judged by its own text."""
+    kept = judge(docs, labels).where("kept").select(F.col("doc_id").alias("kept_id"), "text_hash")
+    own_text = F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == kept["text_hash"]
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & own_text, "left_semi")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents the base rules and the learned rules keep."""
     judged = judge(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -20,12 +20,14 @@ only the smallest doc_id with a window has to be compared with other tasks'.
 Suffixes travel as 56-bit hashes beside the group that their prefix gives.
 Null texts have no words. Rows that share a doc_id count as one document, so they
 never remove words from each other; each of them loses the words found for either.
+A document without a doc_id comes after the others: a hash of its text, from 2**62 on,
+stands in.
 """
 
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -56,6 +58,12 @@ def _cells(words: np.ndarray, length: int) -> np.ndarray:
     return (window_hashes(words, length, seed=length) % np.uint64(PREFIX_CELLS)).astype(np.int64)
 
 
+def _order_id() -> Column:
+    """The doc_id, or what stands in for it."""
+    low = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1))
+    return F.coalesce(F.col("doc_id").cast("long"), low.bitwiseOR(F.lit(1 << 62)))
+
+
 def prefix_counts(docs: DataFrame, width: int) -> np.ndarray:
     """How many suffixes fall in each cell of hashed prefixes, by prefix length."""
 
@@ -160,8 +168,8 @@ def _split(docs: DataFrame, width: int, n_groups: int, crowded: np.ndarray) -> D
 
 
 def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id and packed positions of windows that an earlier document has."""
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
+    """doc_id (or its stand-in) and packed positions of windows that an earlier document has."""
+    docs = docs.select(_order_id().alias("doc_id"), "text")
     counts = prefix_counts(docs, width)
     n_groups = max(1, -(-int(counts[0].sum()) // GROUP_SUFFIXES))
 
@@ -199,7 +207,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, with_rows: bool =
     extra = ["text", "row"] if with_rows else []
     row = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
     docs = docs.select(F.col("doc_id").cast("long"), "text", *([row] if with_rows else []))
-    found = repeated_windows(docs, width).groupBy("doc_id").agg(F.collect_list("windows").alias("windows"))
+    found = repeated_windows(docs, width).groupBy(F.col("doc_id").alias("order_id")).agg(F.collect_list("windows").alias("windows"))
 
     def cut(batches):
         for part in slices(batches):
@@ -228,7 +236,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, with_rows: bool =
 
     names = ["doc_id", "n_words", "n_removed", "kept_text"]
     schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
-    joined = docs.join(found, "doc_id", "left")
+    joined = docs.withColumn("order_id", _order_id()).join(found, "order_id", "left")
     return joined.mapInArrow(cut, StructType(schema.fields + [docs.schema[name] for name in extra]))
 
 

@@ -30,3 +30,14 @@ def test_only_shortened_texts_change(spark):
     assert got.columns == docs.columns and got.dtypes == docs.dtypes
     want = [rows[0], (2, "more", 4, "b"), *rows[3:]]  # the third has nothing left
     assert sorted(map(tuple, got.collect())) == want
+
+
+def test_documents_without_id_are_judged_by_their_texts(spark, tables):
+    text = lambda name: " ".join(f"{name}{k}" for k in range(60))
+    item = spark.read.parquet(f"{tables}/benchmark.parquet").where("length(text) > 200").first().text
+    rows = [(None, text("a")), (None, "too short"), (None, text("b")), (None, f"{text('c')} {item}"), (4, text("d"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "length(text) AS n_chars")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, tables)
+    assert {r.text for r in docs.collect()} == {text("a"), text("b"), text("d")}
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, tables).where("doc_id IS NULL").count() > 0

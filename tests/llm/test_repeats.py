@@ -50,3 +50,11 @@ def test_empty_table_and_repeated_rows(spark):
 def test_fewer_words_than_a_window(spark):
     frame = spark.createDataFrame([(1, "a b"), (2, "a b")], "doc_id long, text string").coalesce(1)
     assert [tuple(r)[1:] for r in repeats.remove_repeats(frame).collect()] == [(2, 0, "a b")] * 2
+
+
+def test_documents_without_id_come_last(spark):
+    passage = " ".join(map(str, range(20)))
+    rows = [(None, f"a {passage}"), (7, f"{passage} b"), (None, "c d"), (None, None)]
+    got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = [(None, 21, 20, "a"), (7, 21, 0, f"{passage} b"), (None, 2, 0, "c d"), (None, 0, 0, "")]
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
