@@ -9,8 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Floats hold whole numbers exactly up to here.
-EXACT = 2**53
+#: Floats hold whole numbers exactly up to 2**53; this leaves room to multiply by percentages.
+EXACT = 2**46
 
 
 def is_usable(vector: Column, size: int) -> Column:
