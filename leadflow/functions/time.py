@@ -31,6 +31,12 @@ def micros_since_epoch(col: Column) -> Column:
     return F.unix_micros(F.concat(col.cast("string"), F.lit("Z")).cast("timestamp"))
 
 
+def from_micros(micros: Column) -> Column:
+    """The UTC wall-clock value so many microseconds after 1970-01-01 00:00."""
+    seconds = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return ntz_literal(EPOCH) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
+
+
 def micros_between(start: Column, end: Column) -> Column:
     """end - start in microseconds, both UTC wall-clock values."""
     return micros_since_epoch(end) - micros_since_epoch(start)

@@ -52,23 +52,11 @@ def client_id_failures(submissions: DataFrame, key) -> DataFrame:
     )
 
 
-def authorize_submissions(
-    submissions: DataFrame,
-    tokens: DataFrame,
-    key,
-    param: str = RETRY_PARAM,
-    keep=(),
-    with_token: bool = False,
-) -> DataFrame:
-    """auth_result, status and message per submission; the first rule that holds wins.
+def presented_tokens(submissions: DataFrame, key, param: str = RETRY_PARAM, keep=()) -> DataFrame:
+    """What each submission shows of itself: is_retry, client_ip and the token.
 
-    The token check is an equi-join on (client IP, presented token) with the
-    arrival inside the token's validity interval. An IP's intervals never
-    overlap, so a submission matches at most one token and no row multiplies;
-    hot IPs spread over their many tokens instead of one join key.
-
-    ``keep`` names submission columns to carry along; ``with_token`` adds
-    token_issued_at, the issuance of the token an 'ok' row presented.
+    ``_key`` is the client IP of rows whose token is to be checked. Others get a key
+    of their own that no IP equals: with a null key, all of them would meet in one task.
     """
     base = ["seq", "received_at", "auth_token", "auth_id"]
     s = submissions.select(
@@ -77,26 +65,36 @@ def authorize_submissions(
         decrypt_client_id(F.col("auth_id"), key).alias("client_ip"),
         *[c for c in keep if c not in base],
     )
-    live = tokens.select(
+    checked = ~F.col("is_retry") & F.col("client_ip").isNotNull() & ~null_or_empty(F.col("auth_token"))
+    return s.withColumn(
+        "_key", F.when(checked, F.col("client_ip")).otherwise(F.concat(F.lit("no check "), F.col("seq").cast("string")))
+    )
+
+
+def issued_tokens(tokens: DataFrame, keep=()) -> DataFrame:
+    """The tokens table in the form that ``is_live_token`` compares."""
+    return tokens.select(
         F.col("ip").alias("_ip"),
         F.col("token").alias("_token"),
         F.col("issued_at").alias("_issued"),
         F.col("expires_at").alias("_expires"),
         F.lit(True).alias("_live"),
+        *keep,
     )
-    # Rows that need no token check get a key of their own that no IP equals. With
-    # a null key, all of them would meet in one task.
-    checked = ~F.col("is_retry") & F.col("client_ip").isNotNull() & ~null_or_empty(F.col("auth_token"))
-    s = s.withColumn(
-        "_key", F.when(checked, F.col("client_ip")).otherwise(F.concat(F.lit("no check "), F.col("seq").cast("string")))
-    )
-    cond = (
+
+
+def is_live_token():
+    """Whether a submission presents this token of its IP, during its life."""
+    return (
         (F.col("_key") == F.col("_ip"))
         & (F.coalesce("auth_token", F.lit("")) == F.col("_token"))
         & (F.col("_issued") <= F.col("received_at"))
         & (F.col("received_at") < F.col("_expires"))
     )
-    joined = s.join(live, cond, "left")
+
+
+def authorization(joined: DataFrame, keep=(), with_token: bool = False) -> DataFrame:
+    """auth_result, status and message of submissions left-joined to their live tokens."""
     token_ok = F.coalesce(F.col("_live"), F.lit(False))
     result = (
         F.when(F.col("is_retry"), "retry_bypass")
@@ -126,6 +124,28 @@ def authorize_submissions(
     )
 
 
+def authorize_submissions(
+    submissions: DataFrame,
+    tokens: DataFrame,
+    key,
+    param: str = RETRY_PARAM,
+    keep=(),
+    with_token: bool = False,
+) -> DataFrame:
+    """auth_result, status and message per submission; the first rule that holds wins.
+
+    The token check is an equi-join on (client IP, presented token) with the
+    arrival inside the token's validity interval. An IP's intervals never
+    overlap, so a submission matches at most one token and no row multiplies;
+    hot IPs spread over their many tokens instead of one join key.
+
+    ``keep`` names submission columns to carry along; ``with_token`` adds
+    token_issued_at, the issuance of the token an 'ok' row presented.
+    """
+    joined = presented_tokens(submissions, key, param, keep).join(issued_tokens(tokens), is_live_token(), "left")
+    return authorization(joined, keep, with_token)
+
+
 def render_lead_xml(submissions: DataFrame) -> DataFrame:
     """The XML document posted downstream for each lead body."""
     return submissions.select("seq", lead_xml_udf(F.col("body")).alias("xml"))

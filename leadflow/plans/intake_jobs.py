@@ -79,28 +79,33 @@ def authorized(spark: SparkSession, tables_dir: str, keep=(), tokens: DataFrame
     )
 
 
-def process(
-    subs: DataFrame,
-    tokens: DataFrame,
+def process(subs: DataFrame, tokens: DataFrame, transport, run_dir: str, *, key, param: str = RETRY_PARAM, **options) -> IntakeRun:
+    """Authorise submissions, then do all that ``process_authorized`` does, with its ``options``."""
+    return process_authorized(itk.authorize_submissions(subs, tokens, key, param, keep=["body"]), transport, run_dir, **options)
+
+
+def process_authorized(
+    auth: DataFrame,
     transport,
     run_dir: str,
     *,
-    key,
     success_codes=DEFAULT_SUCCESS_CODES,
     queue_errors: DataFrame = None,
-    param: str = RETRY_PARAM,
     topic: str = FAILURE_TOPIC,
     queue: str = None,
     queue_format: str = "parquet",
+    queue_batch: str = None,
 ) -> IntakeRun:
-    """Authorise, convert, deliver (once), route, and queue failed first attempts.
+    """Convert, deliver (once), route, and queue failed first attempts.
 
-    Every step that has an effect is persisted once under run_dir: the call
+    ``auth`` is what ``authorize_submissions`` returns, with the ``body``. Every step that has
+    an effect is persisted once under run_dir: the authorised rows, the call
     answers, the outcomes table and the envelopes, which are then appended to
-    the failure queue at ``queue`` (by default the folder run_dir/queue).
+    the failure queue at ``queue`` (by default the folder run_dir/queue), as the
+    batch named ``queue_batch``, if it has a name.
     """
     # Authorisation feeds both delivery and routing: computed once.
-    auth = persist(itk.authorize_submissions(subs, tokens, key, param, keep=["body"]), f"{run_dir}/authorised")
+    auth = persist(auth, f"{run_dir}/authorised")
     accepted = auth.filter(F.col("auth_result").isin(itk.ACCEPTED))
     answers = post_leads(itk.render_lead_xml(accepted), transport, f"{run_dir}/delivery_answers")
     deliveries = itk.classify_deliveries(answers, success_codes)
@@ -113,7 +118,7 @@ def process(
         f"{run_dir}/envelopes",
     )
     queue_path = queue or f"{run_dir}/queue"
-    q.publish_queue(envelopes, queue_path, topic=topic, format=queue_format)
+    q.publish_queue(envelopes, queue_path, topic=topic, format=queue_format, batch=queue_batch)
     return IntakeRun(outcomes, auth.drop("body"), answers, envelopes, queue_path)
 
 

@@ -5,12 +5,13 @@ the broker options through. A folder of Parquet files with the same columns is
 the file-backed form used for recorded topics.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
 from leadflow import schemas
+from leadflow.sources.folders import folder_names, rename_folder
 
 QUEUE_COLUMNS = [f.name for f in schemas.QUEUE.fields]
 
@@ -47,7 +48,7 @@ def read_queue(
             opts.setdefault("subscribe", topic)
         df = spark.read.format("kafka").options(**opts).load()
     else:
-        df = spark.read.schema(schemas.QUEUE).options(**options).format(format).load(source)
+        df = spark.read.schema(schemas.QUEUE).option("recursiveFileLookup", "true").options(**options).format(format).load(source)
         if topic:
             df = df.filter(F.col("topic") == topic)
     return df.select(*QUEUE_COLUMNS)
@@ -68,14 +69,18 @@ def publish_queue(
     *,
     topic: str = "lead-failures",
     format: str = "parquet",
+    batch: str = None,
     **options,
 ) -> None:
     """Append one keyless UTF-8 message per envelope to the failure queue.
 
-    Kafka assigns partition, offset and timestamp itself. For a file-backed
-    queue the rows are appended as a new batch of files; partition and offset
-    are numbered after the messages already there, so existing messages are
-    untouched and each envelope is one message.
+    Kafka assigns partition, offset and timestamp itself.
+
+    A file-backed queue gets a new folder, which appears under its name once all of it is
+    written. Folders are numbered, and offsets start at the folder's number times 2**33, so
+    they rise without a look at earlier messages. A ``batch`` with a name is written once: if
+    the queue has it already, nothing happens. The queue has one writer at a time.
+    Tries that failed leave a folder whose name starts with ``_``, which readers pass over.
     """
     messages = queue_messages(envelopes, topic)
     if format == "kafka":
@@ -85,25 +90,27 @@ def publish_queue(
         messages.select("key", "value").write.format("kafka").options(**opts).save()
         return
     spark = envelopes.sparkSession
-    try:
-        last = (
-            spark.read.schema(schemas.QUEUE).format(format).load(target)
-            .filter(F.col("topic") == topic)
-            .agg(F.max("offset").alias("m"))
-            .collect()[0]["m"]
-        )
-    except AnalysisException:
-        last = None
-    first = 0 if last is None else last + 1
+    folders = [name.split("-", 1) for name in folder_names(spark, target) if name[0].isdigit()]
+    batch = batch or uuid.uuid4().hex
+    if batch in (name for _, name in folders):
+        return
+    number = max((int(number) for number, _ in folders), default=0) + 1
     # Offsets only have to be unique and rising within a partition, so each
     # write task numbers its own rows; no global ordering step is needed.
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit(_FOLDER_OFFSETS - 1))
     rows = messages.select(
         "key",
         "value",
         "topic",
         F.spark_partition_id().alias("partition"),
-        (F.lit(first) + F.monotonically_increasing_id()).alias("offset"),
+        (F.lit(number * _FOLDER_OFFSETS) + row).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
-    rows.write.mode("append").format(format).options(**options).save(target)
+    unfinished = f"{target}/_{uuid.uuid4().hex}"
+    rows.write.format(format).options(**options).save(unfinished)
+    rename_folder(spark, unfinished, f"{target}/{number:08d}-{batch}")
+
+
+# Rows of a write task have numbers below this.
+_FOLDER_OFFSETS = 2**33
