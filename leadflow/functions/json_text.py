@@ -1,10 +1,8 @@
 """Strict JSON helpers (RFC 8259).
 
-``json_kind`` tells strict JSON from everything else with built-in functions.
-The other rules must keep members in source order (XML conversion) or see the
-type of each value, which Spark's reader does not show, so they run as
-Arrow-batched Python. Each helper is small and pure; the surrounding work
-(joins, grouping, typed extraction) stays in Spark.
+``json_kind`` tells strict JSON from everything else and ``typed_members`` the types of an
+object's members, with built-in functions. Conversion to XML needs nested members in source order,
+which Spark's reader does not keep, so it runs as Arrow-batched Python.
 """
 
 import json
@@ -14,31 +12,20 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 # Return types are DataType objects, not DDL text: executors import this
 # module without a session, so nothing here may need one to parse a type.
 # Each UDF is marked non-deterministic so the optimizer never copies it into
 # a pushed-down filter and evaluates it twice per row.
 _STRING = StringType()
-_TOKEN_FIELDS = StructType(
-    [
-        StructField("valid", BooleanType()),
-        StructField("ip", StringType()),
-        StructField("ts", StringType()),
-    ]
-)
-_RESPONSE_FIELDS = StructType(
-    [
-        StructField("kind", StringType()),
-        StructField("status", StringType()),
-        StructField("has_message", BooleanType()),
-        StructField("message", StringType()),
-    ]
-)
-
 
 _HALF_CHARACTER = re.compile("[\ud800-\udfff]")
+#: The same halves as JSON escapes them.
+_HALF_ESCAPES = [
+    r"(?i)\\ud[89ab][0-9a-f]{2}(?!\\ud[c-f][0-9a-f]{2})",
+    r"(?i)(?<!\\ud[89ab][0-9a-f]{2})\\ud[c-f][0-9a-f]{2}",
+]
 
 
 def whole_text(text):
@@ -68,11 +55,6 @@ def _loads_pairs(text: str):
     )
 
 
-def _loads_typed(text: str):
-    """Parse strictly into Python values; later duplicate names win."""
-    return json.loads(text, parse_constant=_reject_constant)
-
-
 # What Spark's reader takes beyond the standard is switched off, and so are its limits
 # on the length of numbers and strings.
 STRICT_JSON = {
@@ -106,49 +88,52 @@ def json_kind(text: Column) -> Column:
     )
 
 
-def _member_text(value):
-    """(usable, text) of a member taken as text: strings and numbers only."""
-    if value is None:
-        return True, None
-    if isinstance(value, (list, bool)):
-        return False, None
-    return True, value
+def _plain_escapes(text: Column) -> Column:
+    """JSON text without backslashes before quotes or backslashes, and without half characters."""
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\\u005c")), F.lit('\\"'), F.lit("\\u0022"))
+    for half in _HALF_ESCAPES:
+        plain = F.regexp_replace(plain, half, r"\\ufffd")
+    return plain
 
 
-def token_request_fields(text):
-    """(valid, ip, timestamp) of a token request body.
+def typed_members(text: Column) -> Column:
+    """The members of a strict JSON object as an array of (name, value), with types told apart.
 
-    Names match in any letter case and the last occurrence wins. Strings and
-    numbers (as their JSON text) are taken; null is absent; an object, array
-    or boolean makes the body invalid.
+    In names and in strings, ``'`` comes first. Other values stand as they do in the text: numbers with
+    every digit, ``true``, ``false``, objects and arrays; null is NULL. Repeated names stay, in order.
+
+    To get there, the text is marked before Spark reads it. Without escaped quotes, every
+    string ends at the next quote; so strings get their mark, and numbers become strings without one.
     """
-    if text is None:
-        return (False, None, None)
-    try:
-        value = _loads_pairs(text)
-    except (ValueError, RecursionError):
-        return (False, None, None)
-    if not isinstance(value, _Obj):
-        return (False, None, None)
-    found = {}
-    for name, member in value:
-        low = name.lower()
-        if low in ("ip", "timestamp"):
-            found[low] = member
-    ok_ip, ip = _member_text(found.get("ip"))
-    ok_ts, ts = _member_text(found.get("timestamp"))
-    if not (ok_ip and ok_ts):
-        return (False, None, None)
-    return (True, whole_text(ip), whole_text(ts))
+    marked = F.regexp_replace(_plain_escapes(text), r'"([^"]*+)"', "\"'$1\"")
+    quoted = F.regexp_replace(marked, r'"([^"]*+)"|(-?[0-9][-+.0-9eE]*+)', '"$1$2"')
+    return F.map_entries(F.from_json(quoted, "map<string,string>", STRICT_JSON))
+
 
+def last_member(members: Column, name: str, any_case: bool = False) -> Column:
+    """The value of the last member of this name among ``typed_members``."""
+    fold = F.lower if any_case else (lambda key: key)
+    return F.try_element_at(F.filter(members, lambda m: fold(m["key"]) == "'" + name), F.lit(-1))["value"]
 
-@pandas_udf(_TOKEN_FIELDS)
-def token_request_fields_udf(texts: pd.Series) -> pd.DataFrame:
-    rows = [token_request_fields(t) for t in texts]
-    return pd.DataFrame(rows, columns=["valid", "ip", "ts"], dtype=object)
 
+def is_text(value: Column) -> Column:
+    """Whether a value of ``typed_members`` is a string."""
+    return F.coalesce(value.startswith("'"), F.lit(False))
 
-token_request_fields_udf = token_request_fields_udf.asNondeterministic()
+
+def token_request_fields(text: Column) -> Column:
+    """(valid, ip, ts) of a token request body.
+
+    Names match in any letter case and the last occurrence wins. Strings and
+    numbers (as their JSON text) are taken; null is absent; an object, array
+    or boolean makes the body invalid.
+    """
+    members = typed_members(text)
+    ip, ts = (last_member(members, name, any_case=True) for name in ("ip", "timestamp"))
+    valid = json_kind(text) == "object"
+    for value in (ip, ts):
+        valid = valid & (value.isNull() | value.rlike("^['0-9-]"))
+    return F.struct(valid.alias("valid"), *(F.regexp_replace(v, "^'", "").alias(n) for n, v in (("ip", ip), ("ts", ts))))
 
 
 def _escape_text(s: str) -> str:
@@ -242,72 +227,39 @@ def lead_xml_udf(texts: pd.Series) -> pd.Series:
 lead_xml_udf = lead_xml_udf.asNondeterministic()
 
 
-def lead_source(text):
+def lead_source(text: Column) -> Column:
     """Id.Source of a lead body when the body and Id are objects and Source a string."""
-    if text is None:
-        return None
-    try:
-        value = _loads_typed(text)
-    except (ValueError, RecursionError):
-        return None
-    if not isinstance(value, dict):
-        return None
-    ident = value.get("Id")
-    if not isinstance(ident, dict):
-        return None
-    source = ident.get("Source")
-    return whole_text(source) if isinstance(source, str) else None
-
+    ident = last_member(typed_members(text), "Id")
+    # The text of a nested object is marked already.
+    inner = F.map_entries(F.from_json(F.when(ident.startswith("{"), ident), "map<string,string>", STRICT_JSON))
+    source = last_member(inner, "Source")
+    return F.when((json_kind(text) == "object") & is_text(source), F.substring(source, 2, 2**31 - 1))
 
-@pandas_udf(_STRING)
-def lead_source_udf(texts: pd.Series) -> pd.Series:
-    return texts.map(lead_source)
-
-
-lead_source_udf = lead_source_udf.asNondeterministic()
 
-
-def _python_text(value) -> str:
-    """A parsed JSON value printed the way a Python f-string prints it."""
-    if value is None:
-        return "None"
-    if isinstance(value, str):
-        return value
-    if isinstance(value, bool):
-        return "True" if value else "False"
-    if isinstance(value, (dict, list)):
-        return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
-    return str(value)
-
-
-def response_fields(text):
+def response_fields(text: Column) -> Column:
     """(kind, status, has_message, message) of a recorded response body.
 
-    kind is 'object', 'string', 'other' (other JSON) or 'text' (not JSON).
+    kind is 'object', 'string', 'other' (other JSON) or 'text' (not JSON). ``status`` is
+    an object's member if that is a string. ``message`` is a string's text, or an object's
+    member, printed as the retry job has always logged it: None, True and False for
+    null and booleans, numbers and nested values as JSON.
     """
-    if text is None:
-        return ("text", None, False, None)
-    try:
-        value = _loads_typed(text)
-    except (ValueError, RecursionError):
-        return ("text", None, False, None)
-    if isinstance(value, dict):
-        status = value.get("status")
-        status = whole_text(status) if isinstance(status, str) else None
-        if "message" in value:
-            return ("object", status, True, whole_text(_python_text(value["message"])))
-        return ("object", status, False, None)
-    if isinstance(value, str):
-        return ("string", None, False, whole_text(value))
-    return ("other", None, False, None)
-
-
-@pandas_udf(_RESPONSE_FIELDS)
-def response_fields_udf(texts: pd.Series) -> pd.DataFrame:
-    rows = [response_fields(t) for t in texts]
-    return pd.DataFrame(
-        rows, columns=["kind", "status", "has_message", "message"], dtype=object
+    form = json_kind(text)
+    members = typed_members(text)
+    status, message = last_member(members, "status"), last_member(members, "message")
+    as_text = F.from_json(F.concat(F.lit('{"v":'), _plain_escapes(text), F.lit("}")), "v string", STRICT_JSON)["v"]
+    as_read = F.try_element_at(F.filter(F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON)), lambda m: m["key"] == "message"), F.lit(-1))["value"]
+    printed = (
+        F.when(message.isNull(), "None")
+        .when(message.isin("true", "false"), F.initcap(message))
+        .when(is_text(message), F.substring(message, 2, 2**31 - 1))
+        .otherwise(as_read)
+    )
+    is_string = (form == "not_object") & text.rlike(r'^\s*"')
+    has_message = (form == "object") & F.exists(members, lambda m: m["key"] == "'message")
+    return F.struct(
+        F.when(form == "object", "object").when(is_string, "string").when(form == "not_object", "other").otherwise("text").alias("kind"),
+        F.when((form == "object") & is_text(status), F.substring(status, 2, 2**31 - 1)).alias("status"),
+        F.coalesce(has_message, F.lit(False)).alias("has_message"),
+        F.when(is_string, as_text).when(has_message, printed).alias("message"),
     )
-
-
-response_fields_udf = response_fields_udf.asNondeterministic()

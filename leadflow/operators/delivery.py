@@ -5,10 +5,10 @@ one response row per call: key, status_code, body, error_kind, error.
 Transport errors become rows (error_kind 'timeout', 'connection' or 'other'),
 never job failures.
 
-* ``HttpTransport`` posts from executors, one call at a time in each task. A task
-  makes about ``calls_per_task`` calls, which are made again if it fails. As many
-  calls run at once as the application has task slots: ``spark.cores.max`` (or
-  the executors' number and cores) limits the load on the endpoint.
+* ``HttpTransport`` posts from executors. A task makes about ``calls_per_task`` calls,
+  which are made again if it fails, and up to ``calls_at_once`` of them together, as they
+  mostly wait for the endpoint. That number times the application's task slots
+  (``spark.cores.max``, or the executors' number and cores) limits the load on the endpoint.
 * ``RecordedTransport`` answers from a table of recorded responses, keyed like
   the requests; it stands in for the endpoint when replaying logs.
 
@@ -20,6 +20,7 @@ import base64
 import urllib.error
 import urllib.request
 import socket
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -33,6 +34,7 @@ RESPONSE_COLUMNS = ["status_code", "body", "error_kind", "error"]
 MIN_DELIVERY_TIMEOUT_S = 5
 
 CALLS_PER_TASK = 200
+CALLS_AT_ONCE = 16
 
 
 def urllib_post(url: str, data: bytes, headers: dict, timeout: float):
@@ -75,6 +77,7 @@ class HttpTransport:
         password: str = None,
         idempotency_header: str = "Idempotency-Key",
         calls_per_task: int = CALLS_PER_TASK,
+        calls_at_once: int = CALLS_AT_ONCE,
         post=None,
     ):
         self.url = url + (("?" + query) if query else "")
@@ -84,10 +87,11 @@ class HttpTransport:
         self.password = password
         self.idempotency_header = idempotency_header
         self.calls_per_task = calls_per_task
+        self.calls_at_once = calls_at_once
         self.post = post or urllib_post
 
     def send(self, requests: DataFrame, key: str, body: str) -> DataFrame:
-        url, timeout, post = self.url, self.timeout_s, self.post
+        url, timeout, post, at_once = self.url, self.timeout_s, self.post, self.calls_at_once
         headers = {"Content-Type": self.content_type}
         if self.user is not None:
             token = f"{self.user}:{self.password or ''}".encode("utf-8")
@@ -95,16 +99,14 @@ class HttpTransport:
         id_header = self.idempotency_header
         key_type = requests.schema[key].dataType.simpleString()
 
+        def call(k, text):
+            own = {id_header: str(k)} if id_header else {}
+            return (k, *_call(post, url, (text or "").encode("utf-8"), headers | own, timeout))
+
         def call_partition(batches):
-            for batch in batches:
-                rows = []
-                for k, text in zip(batch[key], batch[body]):
-                    h = dict(headers)
-                    if id_header:
-                        h[id_header] = str(k)
-                    data = (text or "").encode("utf-8")
-                    rows.append((k,) + _call(post, url, data, h, timeout))
-                yield pd.DataFrame(rows, columns=[key] + RESPONSE_COLUMNS)
+            with ThreadPoolExecutor(at_once) as pool:
+                for batch in batches:
+                    yield pd.DataFrame(pool.map(call, batch[key], batch[body]), columns=[key] + RESPONSE_COLUMNS)
 
         schema = (
             f"{key} {key_type}, status_code int, body string, error_kind string, error string"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.json_text import response_fields_udf
+from leadflow.functions.json_text import response_fields
 from leadflow.functions.text import truncate_chars
 
 # Longest stored response message, in characters.
@@ -42,7 +42,7 @@ def classify_retry_results(responses: DataFrame, key: str = "request_id") -> Dat
         .when(transport_error, F.lit(500))
         .otherwise(F.col("status_code"))
     )
-    facts = response_fields_udf(F.col("body"))
+    facts = response_fields(F.col("body"))
     df = df.select(
         key, "body", "error_kind", "error", transport_error.alias("_transport"),
         code.alias("code"), facts.alias("_f"),

@@ -12,7 +12,8 @@ issuances are found without any per-IP sequential step:
    first request at or after the seed's expiry) and the chain of "next"
    pointers from it. The chain is enumerated by pointer doubling: after round
    k the set holds the first 2^k issuances, so about log2(issuances per IP)
-   rounds of joins suffice.
+   rounds of joins suffice. A request that is not among them and that no pointer names
+   can't issue, and is left out of later rounds.
 3. Each request gets the latest issuance at or before it. An issuance is listed
    under every time bucket from its start to its expiry, so this is an equi-join
    on (ip, bucket), also for stored tokens of another lifetime.
@@ -116,13 +117,14 @@ def issuing_requests(reqs: DataFrame, seeds: DataFrame, ttl: dt.timedelta,
         # One table per round: who issues as far as known, and who comes 2^k
         # issuances later.
         state = cut_lineage(state)
-        reached = state.filter(F.col("issues") & F.col("next_seq").isNotNull()).select(F.col("next_seq").alias("seq"))
-        if reached.isEmpty():
+        named = state.filter(F.col("next_seq").isNotNull()).groupBy(F.col("next_seq").alias("seq")).agg(F.max("issues").alias("reached"))
+        if state.filter(F.col("issues") & F.col("next_seq").isNotNull()).isEmpty():
             return state.filter("issues").select("seq")
         further = state.select(F.col("seq").alias("next_seq"), F.col("next_seq").alias("after"))
         state = (
-            state.join(further, "next_seq", "left")
-            .join(reached.distinct().withColumn("reached", F.lit(True)), "seq", "left")
+            state.join(named, "seq", "left")
+            .filter(F.col("issues") | F.col("reached").isNotNull())
+            .join(further, "next_seq", "left")
             .select("seq", F.col("after").alias("next_seq"), (F.col("issues") | F.coalesce("reached", F.lit(False))).alias("issues"))
         )
 

@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadflow.functions.json_text import token_request_fields_udf
+from leadflow.functions.json_text import token_request_fields
 from leadflow.functions.text import null_or_empty, trim_unicode
 from leadflow.functions.time import ntz_literal
 from leadflow.operators import token_jumps as jumps
@@ -36,7 +36,7 @@ def validate_token_requests(token_requests: DataFrame) -> DataFrame:
 
 def validate_rows(df: DataFrame, keep=()) -> DataFrame:
     """Row-wise validation without de-duplication (usable on streams)."""
-    fields = token_request_fields_udf(F.col("body"))
+    fields = token_request_fields(F.col("body"))
     df = df.select("seq", "received_at", fields.alias("_f"), *keep)
     valid = F.coalesce(F.col("_f.valid"), F.lit(False))
     ip = F.when(valid, trim_unicode(F.col("_f.ip")))

@@ -8,7 +8,7 @@ several joins, so hot client IPs are reduced map-side before any shuffle.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from leadflow.functions.json_text import json_kind, lead_source_udf
+from leadflow.functions.json_text import json_kind, lead_source
 from leadflow.functions.text import null_or_empty
 from leadflow.functions.time import micros_between
 from leadflow.operators import intake as itk
@@ -232,6 +232,6 @@ def invalid_lead_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leads_by_source_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     routes = _routes(spark, tables_dir, keep=["body"])
     leads = routes.filter(F.col("route").isin("delivered", "queued"))
-    return leads.groupBy(_day(), lead_source_udf(F.col("body")).alias("source")).agg(
+    return leads.groupBy(_day(), lead_source(F.col("body")).alias("source")).agg(
         F.count(F.lit(1)).alias("leads")
     )

@@ -2,6 +2,7 @@
 
 import base64
 import socket
+import time
 import urllib.error
 
 from pyspark.sql import functions as F
@@ -49,6 +50,24 @@ def test_a_task_makes_few_calls(spark):
     assert sum(r["count"] for r in calls) == 1000 and max(r["count"] for r in calls) <= 60
 
 
+def test_calls_of_a_task_wait_together(spark, scratch):
+    log = f"{scratch}/calls"
+
+    def slow_post(url, data, headers, timeout):
+        time.sleep(0.2)
+        with open(log, "a") as out:
+            out.write(headers["Idempotency-Key"] + "\n")
+        return 200, data.decode()
+
+    leads = spark.range(200).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("xml"))
+    transport = dl.delivery_transport("http://api.invalid/leads", user="u", password="p", post=slow_post)
+    began = time.monotonic()
+    answers = dl.deliver_leads(leads, transport, f"{scratch}/answers")
+    assert time.monotonic() - began < 0.5 * 200 * 0.2
+    assert {(r["seq"], r["body"]) for r in answers.collect()} == {(i, str(i)) for i in range(200)}
+    assert sorted(map(int, open(log).read().split())) == list(range(200))
+
+
 def test_resubmit_transport_marks_retries(spark, scratch):
     payloads = spark.createDataFrame([("r-1", '{"Id":null,"Val":"v"}')], "request_id string, payload string")
     transport = dl.resubmit_transport("http://intake.invalid/submit", post=fake_post)

@@ -199,3 +199,20 @@ def test_publish_appends_after_existing_messages(spark, scratch):
     assert all(r["key"] is None and r["topic"] == "lead-failures" for r in after)
     ids = {r["request_id"] for r in env.extract_leads(read_queue(spark, target)).collect()}
     assert ids == {"a", "b", "c"}
+
+
+def test_a_named_batch_is_published_once(spark, scratch):
+    import os
+
+    from leadflow.sources.queue import publish_queue, read_queue
+
+    target = f"{scratch}/queue"
+    first = spark.createDataFrame([(i, f'{{"RequestId":"{i}"}}') for i in range(20)], "seq bigint, value string").repartition(4)
+    publish_queue(first, target, batch="run-0")
+    # What a try leaves that stopped before its end.
+    first.selectExpr("encode(value, 'UTF-8') AS value").write.parquet(f"{target}/_unfinished")
+    publish_queue(first, target, batch="run-0")
+    publish_queue(first.limit(3), target, batch="run-1")
+    rows = read_queue(spark, target).collect()
+    assert len(rows) == 23 and len({(r["partition"], r["offset"]) for r in rows}) == 23
+    assert sorted(name.split("-", 1)[1] for name in os.listdir(target) if name[0].isdigit()) == ["run-0", "run-1"]

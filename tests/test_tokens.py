@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from leadflow.functions.json_text import token_request_fields
 from leadflow.functions.time import ntz_literal
 from leadflow.operators import tokens as tok
+from tests.plain_json import token_request_fields
 
 T0 = dt.datetime(2025, 3, 3)
 
