@@ -110,6 +110,11 @@ def typed_members(text: Column) -> Column:
     return F.map_entries(F.from_json(quoted, "map<string,string>", STRICT_JSON))
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def last_member(members: Column, name: str, any_case: bool = False) -> Column:
     """The value of the last member of this name among ``typed_members``."""
     fold = F.lower if any_case else (lambda key: key)
@@ -128,12 +133,19 @@ def token_request_fields(text: Column) -> Column:
     numbers (as their JSON text) are taken; null is absent; an object, array
     or boolean makes the body invalid.
     """
-    members = typed_members(text)
-    ip, ts = (last_member(members, name, any_case=True) for name in ("ip", "timestamp"))
-    valid = json_kind(text) == "object"
-    for value in (ip, ts):
-        valid = valid & (value.isNull() | value.rlike("^['0-9-]"))
-    return F.struct(valid.alias("valid"), *(F.regexp_replace(v, "^'", "").alias(n) for n, v in (("ip", ip), ("ts", ts))))
+    usable = json_kind(text) == "object"
+
+    def fields(found: Column) -> Column:
+        valid = found["usable"]
+        for name in ("ip", "ts"):
+            valid = valid & (found[name].isNull() | found[name].rlike("^['0-9-]"))
+        return F.struct(valid.alias("valid"), *(F.regexp_replace(found[name], "^'", "").alias(name) for name in ("ip", "ts")))
+
+    def members(all_members: Column) -> Column:
+        ip, ts = (last_member(all_members, name, any_case=True) for name in ("ip", "timestamp"))
+        return once(F.struct(usable.alias("usable"), ip.alias("ip"), ts.alias("ts")), fields)
+
+    return once(typed_members(text), members)
 
 
 def _escape_text(s: str) -> str:
@@ -244,22 +256,28 @@ def response_fields(text: Column) -> Column:
     member, printed as the retry job has always logged it: None, True and False for
     null and booleans, numbers and nested values as JSON.
     """
-    form = json_kind(text)
-    members = typed_members(text)
-    status, message = last_member(members, "status"), last_member(members, "message")
+    def members(all_members: Column) -> Column:
+        named = F.exists(all_members, lambda m: m["key"] == "'message").alias("named")
+        return F.struct(last_member(all_members, "status").alias("status"), last_member(all_members, "message").alias("message"), named)
+
+    def fields(found: Column) -> Column:
+        form, status, message = found["form"], found["of"]["status"], found["of"]["message"]
+        printed = (
+            F.when(message.isNull(), "None")
+            .when(message.isin("true", "false"), F.initcap(message))
+            .when(is_text(message), F.substring(message, 2, 2**31 - 1))
+            .otherwise(as_read)
+        )
+        is_string = (form == "not_object") & text.rlike(r'^\s*"')
+        has_message = F.coalesce((form == "object") & found["of"]["named"], F.lit(False))
+        return F.struct(
+            F.when(form == "object", "object").when(is_string, "string").when(form == "not_object", "other").otherwise("text").alias("kind"),
+            F.when((form == "object") & is_text(status), F.substring(status, 2, 2**31 - 1)).alias("status"),
+            has_message.alias("has_message"),
+            F.when(is_string, as_text).when(has_message, printed).alias("message"),
+        )
+
     as_text = F.from_json(F.concat(F.lit('{"v":'), _plain_escapes(text), F.lit("}")), "v string", STRICT_JSON)["v"]
-    as_read = F.try_element_at(F.filter(F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON)), lambda m: m["key"] == "message"), F.lit(-1))["value"]
-    printed = (
-        F.when(message.isNull(), "None")
-        .when(message.isin("true", "false"), F.initcap(message))
-        .when(is_text(message), F.substring(message, 2, 2**31 - 1))
-        .otherwise(as_read)
-    )
-    is_string = (form == "not_object") & text.rlike(r'^\s*"')
-    has_message = (form == "object") & F.exists(members, lambda m: m["key"] == "'message")
-    return F.struct(
-        F.when(form == "object", "object").when(is_string, "string").when(form == "not_object", "other").otherwise("text").alias("kind"),
-        F.when((form == "object") & is_text(status), F.substring(status, 2, 2**31 - 1)).alias("status"),
-        F.coalesce(has_message, F.lit(False)).alias("has_message"),
-        F.when(is_string, as_text).when(has_message, printed).alias("message"),
-    )
+    read = F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON))
+    as_read = F.try_element_at(F.filter(read, lambda m: m["key"] == "message"), F.lit(-1))["value"]
+    return once(F.struct(json_kind(text).alias("form"), once(typed_members(text), members).alias("of")), fields)

@@ -21,7 +21,7 @@ issuances are found without any per-IP sequential step:
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.time import micros_since_epoch
@@ -116,10 +116,11 @@ def issuing_requests(reqs: DataFrame, seeds: DataFrame, ttl: dt.timedelta,
     while True:
         # One table per round: who issues as far as known, and who comes 2^k
         # issuances later.
-        state = cut_lineage(state)
-        named = state.filter(F.col("next_seq").isNotNull()).groupBy(F.col("next_seq").alias("seq")).agg(F.max("issues").alias("reached"))
-        if state.filter(F.col("issues") & F.col("next_seq").isNotNull()).isEmpty():
+        counts = Observation()
+        state = cut_lineage(state.observe(counts, F.count_if(F.col("issues") & F.col("next_seq").isNotNull()).alias("open")))
+        if not counts.get["open"]:
             return state.filter("issues").select("seq")
+        named = state.filter(F.col("next_seq").isNotNull()).groupBy(F.col("next_seq").alias("seq")).agg(F.max("issues").alias("reached"))
         further = state.select(F.col("seq").alias("next_seq"), F.col("next_seq").alias("after"))
         state = (
             state.join(named, "seq", "left")

@@ -72,17 +72,8 @@ def latest_prior_tokens(prior: DataFrame) -> DataFrame:
     return prior.groupBy("ip").agg(best.alias("_t")).select("ip", "_t.*")
 
 
-def token_chain(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None) -> DataFrame:
-    """Decide every valid request in (received_at, seq) order per IP.
-
-    ``valid`` has seq, ip, received_at and client_timestamp. ``prior`` is a
-    tokens table from an earlier run; its latest token per IP seeds the state,
-    so a token live across a run boundary is honoured until its own expiry,
-    whatever the lifetime is now.
-
-    Returns one row per request: the token it receives (issued by it or an
-    earlier request), its issuance and expiry, and whether it issued.
-    """
+def _issuances(valid: DataFrame, ttl_hours: float, prior: DataFrame = None) -> tuple[DataFrame, DataFrame]:
+    """The requests, saved, and all tokens they can get: those they issue and the ``seeded`` ones of ``prior``."""
     valid = cut_lineage(valid.select("seq", "ip", "received_at", "client_timestamp"))
     ttl = dt.timedelta(hours=ttl_hours)
     reqs = valid.select("ip", F.col("received_at").alias("t"), "seq", "client_timestamp")
@@ -94,7 +85,7 @@ def token_chain(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: Dat
         )
     issuing = jumps.issuing_requests(reqs.select("ip", "t", "seq"), seeds.select("ip", "expires_at"), ttl)
     life = F.expr(f"INTERVAL {int(ttl.total_seconds())} SECONDS")
-    issuances = reqs.join(issuing, "seq").select(
+    return reqs, reqs.join(issuing, "seq").select(
         "ip",
         F.col("t").alias("issued_at"),
         (F.col("t") + life).alias("expires_at"),
@@ -107,7 +98,21 @@ def token_chain(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: Dat
             F.lit(True).alias("seeded"),
         )
     )
-    assigned = jumps.assign_tokens(reqs.select("ip", "t", "seq"), issuances, ttl, carry=["seeded"])
+
+
+def token_chain(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None) -> DataFrame:
+    """Decide every valid request in (received_at, seq) order per IP.
+
+    ``valid`` has seq, ip, received_at and client_timestamp. ``prior`` is a
+    tokens table from an earlier run; its latest token per IP seeds the state,
+    so a token live across a run boundary is honoured until its own expiry,
+    whatever the lifetime is now.
+
+    Returns one row per request: the token it receives (issued by it or an
+    earlier request), its issuance and expiry, and whether it issued.
+    """
+    reqs, issuances = _issuances(valid, ttl_hours, prior)
+    assigned = jumps.assign_tokens(reqs.select("ip", "t", "seq"), issuances, dt.timedelta(hours=ttl_hours), carry=["seeded"])
     return reqs.join(assigned, "seq").select(
         "seq",
         "ip",
@@ -120,11 +125,10 @@ def token_chain(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: Dat
     )
 
 
-def issue_tokens(chain: DataFrame) -> DataFrame:
-    """The tokens table: one row per issuance."""
-    return chain.filter(F.col("issues")).select(
-        "ip", "token", "issued_at", "expires_at", F.col("seq")
-    )
+def issue_tokens(valid: DataFrame, ttl_hours: float = TOKEN_TTL_HOURS, prior: DataFrame = None) -> DataFrame:
+    """The tokens table: one row per issuance of the requests that ``token_chain`` would decide."""
+    _, issuances = _issuances(valid, ttl_hours, prior)
+    return issuances.where(~F.col("seeded")).select("ip", "token", "issued_at", "expires_at", F.col("issuer_seq").alias("seq"))
 
 
 def answer_token_requests(validated: DataFrame, chain: DataFrame) -> DataFrame:

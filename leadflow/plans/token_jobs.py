@@ -27,7 +27,7 @@ def token_chain(spark: SparkSession, tables_dir: str, ttl_hours=TOKEN_TTL_HOURS)
 
 def tokens_table(spark: SparkSession, tables_dir: str, ttl_hours=TOKEN_TTL_HOURS) -> DataFrame:
     """Tokens issued over the whole request log (lazy)."""
-    return tok.issue_tokens(token_chain(spark, tables_dir, ttl_hours))
+    return tok.issue_tokens(tok.valid_requests(validated_requests(spark, tables_dir)), ttl_hours)
 
 
 def validate_token_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,10 +60,8 @@ def issue_tokens_incremental(
     valid = tok.valid_requests(validated_requests(spark, tables_dir))
     at = ntz_literal(cutoff)
     first = persist(
-        tok.issue_tokens(tok.token_chain(valid.filter(F.col("received_at") < at))),
+        tok.issue_tokens(valid.filter(F.col("received_at") < at)),
         f"{run}/run-1/tokens",
     )
-    second = tok.issue_tokens(
-        tok.token_chain(valid.filter(F.col("received_at") >= at), prior=first)
-    )
+    second = tok.issue_tokens(valid.filter(F.col("received_at") >= at), prior=first)
     return persist(second, f"{run}/run-2/tokens")

@@ -68,7 +68,7 @@ def test_chain_reissues_only_after_expiry(spark):
         "seq bigint, ip string, received_at timestamp_ntz, client_timestamp string",
     )
     chain = tok.token_chain(valid)
-    issued = sorted(r["issued_at"] for r in tok.issue_tokens(chain).collect())
+    issued = sorted(r["issued_at"] for r in tok.issue_tokens(valid).collect())
     assert issued == [T0 + dt.timedelta(hours=h) for h in (0, 24, 48, 100)]
     hits = {r["seq"]: r["cache_hit"] for r in tok.answer_token_requests(
         valid.select("seq", "received_at", "ip", F.lit(200).alias("status"), F.lit(None).cast("string").alias("message")),
