@@ -117,6 +117,34 @@ def orphaned_requests(eligible: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
+def retry_backlog(tracking: DataFrame, payloads: DataFrame, now, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """All ids due for an attempt, with their latest lead and ``has_lead``.
+
+    One outer join of tracked and queued ids does the work of ``register_requests``,
+    ``eligible_retries``, ``attach_payloads`` and ``orphaned_requests``: an id that is only
+    queued is new, and one that is only tracked has lost its lead.
+    """
+    due = eligibility(max_retries)
+    tracked = tracking.groupBy("request_id").agg(
+        F.count_if(due).alias("_due"),
+        F.min(F.when(due, F.col("retry_count"))).alias("_count"),
+        F.min(F.when(due, F.col("create_ts"))).alias("_created"),
+    )
+    queued = payloads.select("request_id", "lead_data", F.lit(True).alias("_queued"))
+    new = F.col("_due").isNull()
+    return (
+        tracked.join(queued, "request_id", "full")
+        .filter(new | (F.col("_due") > 0))
+        .select(
+            "request_id",
+            F.when(new, 0).otherwise(F.col("_count")).alias("retry_count"),
+            F.when(new, _ts(now)).otherwise(F.col("_created")).alias("create_ts"),
+            "lead_data",
+            F.coalesce("_queued", F.lit(False)).alias("has_lead"),
+        )
+    )
+
+
 def exhausted_requests(tracking: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
     """Rows that used all attempts without success and will never be retried."""
     cond = (

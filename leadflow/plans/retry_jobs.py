@@ -174,39 +174,30 @@ def apply_retry_results(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) ->
     return store.read()
 
 
-def _eligible_after_register(spark, tables_dir, now=REPLAY_NOW):
-    return trk.eligible_retries(_registered(spark, tables_dir, now))
+def _backlog(spark, tables_dir, now=REPLAY_NOW):
+    return trk.retry_backlog(_tracking(spark, tables_dir), fq.latest_payloads(spark, tables_dir), now)
 
 
 def attach_payloads(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> DataFrame:
-    return trk.attach_payloads(
-        _eligible_after_register(spark, tables_dir, now), fq.latest_payloads(spark, tables_dir)
-    )
+    """Ids due for an attempt, newly queued ones included, with their latest lead."""
+    return _backlog(spark, tables_dir, now).where("has_lead").drop("has_lead")
 
 
 def orphaned_requests(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> DataFrame:
-    return trk.orphaned_requests(
-        _eligible_after_register(spark, tables_dir, now), fq.latest_payloads(spark, tables_dir)
-    )
+    """Ids due for an attempt whose lead is gone from the queue."""
+    return _backlog(spark, tables_dir, now).where("NOT has_lead").drop("has_lead", "lead_data")
 
 
 def retry_backlog_age(spark: SparkSession, tables_dir: str, now=REPLAY_NOW) -> DataFrame:
     """Eligible ids by whole days since registration, split into with-lead and orphan."""
-    eligible = trk.eligible_requests(_eligible_after_register(spark, tables_dir, now))
-    payloads = fq.latest_payloads(spark, tables_dir).select(
-        "request_id", F.lit(True).alias("_has_lead")
-    )
-    now_col = ntz_literal(now)
-    micros = micros_between(F.col("create_ts"), now_col)
-    has = F.coalesce(F.col("_has_lead"), F.lit(False))
+    micros = micros_between(F.col("create_ts"), ntz_literal(now))
     return (
-        eligible.join(payloads, "request_id", "left")
-        .withColumn("age_days", F.floor(micros / 86_400_000_000).cast("int"))
-        .groupBy("age_days")
+        _backlog(spark, tables_dir, now)
+        .groupBy(F.floor(micros / 86_400_000_000).cast("int").alias("age_days"))
         .agg(
             F.count(F.lit(1)).alias("eligible"),
-            F.count_if(has).alias("with_payload"),
-            F.count_if(~has).alias("orphans"),
+            F.count_if("has_lead").alias("with_payload"),
+            F.count_if(~F.col("has_lead")).alias("orphans"),
         )
     )
 

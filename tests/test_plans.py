@@ -2,7 +2,7 @@
 
 import re
 
-from leadflow.plans import failure_queue, intake_jobs, retry_jobs, token_jobs
+from leadflow.plans import failure_queue, intake_jobs, reports, retry_jobs, token_jobs
 
 
 def plan(df) -> str:
@@ -22,14 +22,19 @@ def test_token_check_is_an_equi_join(spark, tables):
     assert re.search(r"(HashJoin|SortMergeJoin) \[_key#\d+, coalesce\(auth_token", text)
 
 
-def test_python_runs_only_for_token_request_bodies(spark, tables):
-    text = plan(intake_jobs.route_submissions(spark, tables))
-    assert "BatchEvalPython" not in text  # no row-at-a-time UDFs
-    assert "MapInPandas" not in text  # tokens are issued by joins
-    assert "ArrowEvalPython" not in text  # bodies were validated once, before issuance
-    assert plan(token_jobs.validated_requests(spark, tables)).count("ArrowEvalPython") == 1
-    assert "ArrowEvalPython" not in plan(retry_jobs.eligible_retries(spark, tables))
-    assert "ArrowEvalPython" not in plan(intake_jobs.decode_client_ids(spark, tables))
+def test_only_conversion_to_xml_runs_python(spark, tables):
+    for job in (
+        intake_jobs.route_submissions, intake_jobs.decode_client_ids, token_jobs.validated_requests,
+        retry_jobs.eligible_retries, retry_jobs.classify_retry_results, reports.leads_by_source_daily,
+    ):
+        assert "Python" not in plan(job(spark, tables)) and "MapInPandas" not in plan(job(spark, tables))
+    assert plan(intake_jobs.render_lead_xml(spark, tables)).count("ArrowEvalPython") == 1
+
+
+def test_the_queue_is_scanned_once_for_leads_and_orphans(spark, tables):
+    for job in (retry_jobs.attach_payloads, retry_jobs.orphaned_requests, retry_jobs.retry_backlog_age):
+        text = plan(job(spark, tables))
+        assert len([line for line in text.splitlines() if "Scan parquet" in line and "lead_queue.parquet" in line]) == 1
 
 
 def test_routing_does_not_read_bodies(spark, tables):

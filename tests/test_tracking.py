@@ -152,3 +152,19 @@ def test_snapshot_store_ignores_unfinished(spark, scratch):
     store.save(tracking_df(spark, [row("c", 1, "Failure")]))
     assert [r["request_id"] for r in store.read().collect()] == ["c"]
     assert store.latest_version() == 2
+
+
+def test_backlog_equals_its_steps(spark, tables):
+    from leadflow.plans import failure_queue
+    from leadflow.sources.tables import read_table
+
+    tracking = read_table(spark, tables, "lead_tracking")
+    payloads = failure_queue.latest_payloads(spark, tables).cache()
+    due = trk.eligible_retries(trk.register_requests(tracking, payloads, NOW))
+    backlog = trk.retry_backlog(tracking, payloads, NOW).cache()
+    for got, want in [
+        (backlog.where("has_lead").drop("has_lead"), trk.attach_payloads(due, payloads)),
+        (backlog.where("NOT has_lead").drop("has_lead", "lead_data"), trk.orphaned_requests(due, payloads)),
+    ]:
+        assert got.columns == want.columns
+        assert sorted(map(str, got.collect())) == sorted(map(str, want.collect())) != []
