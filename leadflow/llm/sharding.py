@@ -1,18 +1,25 @@
 """Cut a corpus into shards of nearly equal bytes with sampled splitters.
 
-1. A sample of at most ``SAMPLE_ROWS`` keys, drawn with a chance in proportion to
+1. A sample of about ``SAMPLE_ROWS`` keys, drawn with a chance in proportion to
    each record's size, gives quantile boundaries.
 2. Records are partitioned by these ranges and sorted within each.
-3. The exact bytes before each record (range totals plus a running sum) decide
-   its shard, which subdivides every range that is fuller than the sample said.
-
-The key is the text's hash, so equal texts stay together in one shard. Only a
-group of copies that is large against a shard may be divided, by doc_id; its
-copies also spread over several ranges, so no task has to sort them all.
-
-A null text counts as an empty one. Repeated rows get slots of their own.
+3. Equal texts stay together. Groups of copies that are large against a shard, a bounded
+   number, are placed first, each in the emptiest shard. Only a group that fits no shard
+   is divided.
+4. All other records fill the room that is left. The exact bytes before each record (range
+   totals plus a running sum) decide its shard, which subdivides every range that is fuller
+   than the sample said.
+
+The key is the text's hash. Copies of a very common text also spread over several ranges by
+doc_id, so no task has to sort them all.
+
+A null text counts as an empty one. Repeated rows get slots of their own, rows without a
+doc_id come first in their group.
 """
 
+import heapq
+import itertools
+
 import numpy as np
 import pandas as pd
 
@@ -26,25 +33,26 @@ SHARDS = 40
 RANGES_PER_SHARD = 4
 SAMPLE_ROWS = 16_000
 ROW_OVERHEAD = 16
-#: Copies of a text stay in one shard unless they take more than this part of it.
-GROUP_SHARE = 0.01
+#: A group of copies is large if it takes more than this part of a shard.
+LARGE_SHARE = 1 / 64
+_NO_ID = -(2**63)
 
 
-def sampled_splitters(records: DataFrame, ranges: int) -> list[tuple[int, int]]:
+def sampled_splitters(records: DataFrame, ranges: int, n_bytes: int) -> list[tuple[int, int]]:
     """Boundaries (key, doc_id) of ranges of about equal bytes.
 
     Each record's priority is exponential with its size as the rate, so the rows
-    of the lowest priorities are a sample weighted by size. A boundary's doc_id
+    below a limit are a sample weighted by size; the limit sets how many to expect. A boundary's doc_id
     is the least possible one unless the key fills more than one range.
     """
     uniform = (F.xxhash64("doc_id", "key").bitwiseAND((1 << 52) - 1) + 1) / float(1 << 52)
-    drawn = records.orderBy(-F.log(uniform) / F.col("size"), "doc_id").limit(SAMPLE_ROWS)
-    keys = sorted((row.key, row.doc_id) for row in drawn.select("key", "doc_id").collect())
+    drawn = records.where(-F.log(uniform) / F.col("size") <= SAMPLE_ROWS / max(n_bytes, 1))
+    keys = sorted(tuple(row) for row in drawn.select("key", "doc_id").collect())
     quantiles = sorted({keys[len(keys) * k // ranges] for k in range(1, ranges)}) if keys else []
     seen: set[int] = set()
     splitters = []
     for key, doc_id in quantiles:
-        splitters.append((key, doc_id if key in seen else -(2**63)))
+        splitters.append((key, doc_id if key in seen else _NO_ID))
         seen.add(key)
     return splitters
 
@@ -67,39 +75,80 @@ def range_of(splitters: list[tuple[int, int]]):
     return part
 
 
+def place_groups(groups: list[tuple[int, int]], shards: int, n_bytes: int) -> tuple[dict[int, list[tuple[int, int]]], list[int]]:
+    """Shards of large groups (key, bytes), and where the others go.
+
+    A group has a list of (shard, bytes of the group up to there). The others, in order, go to
+    the first shard until their bytes reach the first of the returned limits, and so on.
+    """
+    fair = -(-n_bytes // shards)
+    filled = [(0, shard) for shard in range(shards)]
+    places: dict[int, list[tuple[int, int]]] = {}
+    for key, size in sorted(groups, key=lambda group: (-group[1], group[0])):
+        placed = 0
+        while placed < size:
+            used, shard = heapq.heappop(filled)
+            part = size if size <= fair else min(size - placed, max(fair - used, 1))
+            placed += part
+            places.setdefault(key, []).append((shard, placed))
+            heapq.heappush(filled, (used + part, shard))
+    left = n_bytes - sum(size for _, size in groups)
+    level, emptiest = 0, sorted(used for used, _ in filled)
+    for count in range(1, shards + 1):  # fill the emptiest shards to one level
+        level = (left + sum(emptiest[:count])) / count
+        if count == shards or level <= emptiest[count]:
+            break
+    room = {shard: max(0, level - used) for used, shard in filled}
+    return places, [int(limit) for limit in itertools.accumulate(room[shard] for shard in range(shards))]
+
+
 def shard_by_bytes(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Add ``shard`` and ``slot`` to records with the columns doc_id, key, size."""
     spark = records.sparkSession
-    splitters = sampled_splitters(records, shards * RANGES_PER_SHARD)
-    ranged = records.withColumn("part", range_of(splitters)("key", "doc_id"))
+    given, records = records.columns, records.withColumn("id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NO_ID)))
+    n_bytes = records.agg(F.sum("size")).collect()[0][0] or 0
+    large = records.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") * shards > LARGE_SHARE * n_bytes)
+    places, limits = place_groups([tuple(row) for row in large.collect()], shards, n_bytes)  # at most shards / LARGE_SHARE
+    ranged = records.withColumn("part", range_of(sampled_splitters(records, shards * RANGES_PER_SHARD, n_bytes))("key", "doc_id"))
+    known = spark.createDataFrame([(key, [s for s, _ in own], [end for _, end in own]) for key, own in places.items()], "key long, shards array<int>, ends array<long>")
+    ranged = ranged.join(F.broadcast(known), "key", "left").withColumn("filler", F.when(F.col("ends").isNull(), F.col("size")).otherwise(0))
+
+    # Bytes before each range: of what fills up, and of each large group.
+    totals = ranged.groupBy("part", F.when(F.col("ends").isNotNull(), F.col("key")).alias("of")).agg(F.sum("size").alias("bytes"))
+    before, sums = [], {None: 0}
+    ranges: dict[int, dict] = {}
+    for row in totals.collect():  # a row for each range and large group in it
+        ranges.setdefault(row.part, {})[row.of] = row.bytes
+    for part in sorted(ranges):
+        for key in ranges[part].keys() | {None}:
+            before.append((part, key, sums.get(key, 0)))
+            sums[key] = sums.get(key, 0) + ranges[part].get(key, 0)
+    fill_before = spark.createDataFrame([(part, n) for part, key, n in before if key is None], "part int, fill_before long")
+    group_before = spark.createDataFrame([row for row in before if row[1] is not None], "part int, key long, group_before long")
 
-    totals = ranged.groupBy("part").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    before, n_bytes, n_rows = [], 0, 0
-    for row in totals.orderBy("part").collect():  # one row for each range
-        before.append((row.part, n_bytes, n_rows))
-        n_bytes, n_rows = n_bytes + row.bytes, n_rows + row.rows
-    starts = spark.createDataFrame(before, "part int, bytes_before long, rows_before long")
-
-    within = Window.partitionBy("part").orderBy("key", "doc_id")
     group = Window.partitionBy("part", "key")
+    fill = F.sum("filler").over(Window.partitionBy("part").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1))
+    in_group = F.sum("size").over(group.orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1))
     placed = (
-        ranged.join(F.broadcast(starts), "part")
-        .withColumn("row", F.col("rows_before") + F.row_number().over(within) - 1)
-        .withColumn("offset", F.col("bytes_before") + F.sum("size").over(within) - F.col("size"))
-        .withColumn("group_bytes", F.sum("size").over(group))
-        .withColumn("group_offset", F.min("offset").over(group))
-    )
-    small = F.col("group_bytes") * shards <= F.lit(GROUP_SHARE * n_bytes)
-    offset = F.when(small, F.col("group_offset")).otherwise(F.col("offset"))
-    # In decimals: a double would round offsets of a large corpus.
-    exact = offset.cast("decimal(25,0)") * shards / F.lit(max(n_bytes, 1)).cast("decimal(25,0)")
-    placed = placed.withColumn("shard", F.floor(exact).cast("int"))
-    firsts = placed.groupBy("shard").agg(F.min("row").alias("first_row"))
-    return (
-        placed.join(F.broadcast(firsts), "shard")
-        .withColumn("slot", F.col("row") - F.col("first_row"))
-        .select(*records.columns, "shard", "slot")
+        ranged.join(F.broadcast(fill_before), "part")
+        .join(F.broadcast(group_before), ["part", "key"], "left")
+        .withColumn("fill", F.col("fill_before") + F.coalesce(fill, F.lit(0)))
+        .withColumn("fill", F.min("fill").over(group))
+        .withColumn("in_group", F.col("group_before") + F.coalesce(in_group, F.lit(0)))
     )
+    reached = F.size(F.filter(F.lit(limits[:-1]).cast("array<long>"), lambda limit: limit <= F.col("fill")))
+    own = F.col("shards")[F.size(F.filter("ends", lambda end: end <= F.col("in_group")))]
+    placed = placed.withColumn("shard", F.when(F.col("ends").isNull(), reached).otherwise(own).cast("int"))
+
+    # Slots go on from range to range.
+    firsts, rows = [], {}
+    for row in placed.groupBy("part", "shard").agg(F.count("*").alias("rows")).orderBy("part").collect():  # ranges times shards at most
+        firsts.append((row.part, row.shard, rows.get(row.shard, 0)))
+        rows[row.shard] = rows.get(row.shard, 0) + row.rows
+    firsts = spark.createDataFrame(firsts, "part int, shard int, first long")
+    row = F.row_number().over(Window.partitionBy("part", "shard").orderBy("key", "doc_id"))
+    slots = placed.join(F.broadcast(firsts), ["part", "shard"]).withColumn("slot", (F.col("first") + row - 1).cast("long"))
+    return slots.withColumn("doc_id", F.col("id")).select(*given, "shard", "slot")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
