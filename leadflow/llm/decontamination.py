@@ -22,19 +22,46 @@ from leadflow.llm.texts import read_table
 
 WINDOW_WORDS = 10
 BLOCK_WINDOWS = 500_000
+#: Texts are searched in pieces that start so many words apart. Each window carries its
+#: piece along until it is compared, so the cost of a text grows with its length only.
+PIECE_WORDS = 100
 #: Everything in ASCII but digits and letters.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_PIECE = r"(?:[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*+[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]++){1,%d}+" % PIECE_WORDS
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
+def _lowered(text: Column) -> Column:
+    return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
+
+
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(text, NOT_WORD), "")
+
+
 def words_of(text: Column) -> Column:
-    lowered = F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
-    return F.array_remove(F.split(lowered, NOT_WORD), "")
+    return _split(_lowered(text))
+
+
+def _pieces(text: Column) -> Column:
+    """(first, words) of every piece of a text: how many words come before, and
+    its own ``PIECE_WORDS`` with those behind that a window can reach."""
+    def with_next(pieces: Column) -> Column:
+        return F.transform(
+            pieces,
+            lambda words, at: F.struct(
+                (at * PIECE_WORDS).alias("first"), F.concat(words, F.slice(F.coalesce(F.get(pieces, at + 1), F.array()), 1, WINDOW_WORDS - 1)).alias("words")
+            ),
+        )
+
+    split = F.transform(F.regexp_extract_all(_lowered(text), F.lit(_PIECE), F.lit(0)), _split)
+    # An array of one, so that the text is cut once and not for each piece.
+    return F.transform(F.array(split), with_next)[0]
 
 
 def _windows(words: Column, width: int) -> Column:
-    """(hash, width) of every window of ``width`` words, in order."""
-    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.size(words) - width + 1))
+    """(hash, at, width) of every window of ``width`` words that starts in a piece."""
+    starts = F.when(F.size(words) >= width, F.sequence(F.lit(1), F.least(F.size(words) - width + 1, F.lit(PIECE_WORDS))))
     hashed = F.transform(
         starts, lambda at: F.struct(F.xxhash64(F.slice(words, at, width)).alias("hash"), at.alias("at"), F.lit(width).alias("width"))
     )
@@ -68,12 +95,15 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
     # Each document also gets one entry of width 0, which every block matches, so
     # documents without a hit stay in the result.
     every = spark.createDataFrame([(0, 0, [], [])], windows.schema)
-    words = docs.select(F.col("doc_id").cast("long"), words_of(F.col("text")).alias("words"))
-    entries = F.concat(
-        F.array(F.struct(F.lit(0).cast("long").alias("hash"), F.lit(0).alias("at"), F.lit(0).alias("width"))),
-        *(_windows(F.col("words"), row["width"]) for row in sizes),
+    pieces = docs.select(F.col("doc_id").cast("long"), _pieces(F.col("text")).alias("pieces"))
+    last = F.try_element_at("pieces", F.lit(-1))
+    n_words = F.coalesce(last["first"] + F.size(last["words"]), F.lit(0)).alias("n_words")
+    texts = pieces.select("doc_id", n_words, F.explode_outer("pieces").alias("piece")).select(
+        "doc_id", "n_words", F.coalesce("piece.first", F.lit(0)).alias("first"), F.coalesce("piece.words", F.array()).alias("words")
     )
-    scanned = words.withColumn("entry", F.explode(entries)).select("doc_id", "words", "entry.*")
+    itself = F.array(F.struct(F.lit(0).cast("long").alias("hash"), F.lit(0).alias("at"), F.lit(0).alias("width")))
+    entries = F.concat(F.when(F.col("first") == 0, itself).otherwise(F.array()), *(_windows(F.col("words"), row["width"]) for row in sizes))
+    scanned = texts.withColumn("entry", F.explode(entries)).select("doc_id", "n_words", "first", "words", "entry.*")
 
     def matched(block: int) -> DataFrame:
         own = windows.where(F.pmod("hash", F.lit(blocks)) == block).union(every)
@@ -82,7 +112,7 @@ def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
         return (
             scanned.alias("d")
             .join(F.broadcast(own).alias("w"), same & equal)
-            .select("doc_id", F.size("words").alias("n_words"), "at", "d.width", "item_ids")
+            .select("doc_id", "n_words", (F.col("first") + F.col("at")).alias("at"), "d.width", "item_ids")
         )
 
     hits = reduce(DataFrame.union, (matched(block) for block in range(blocks)))

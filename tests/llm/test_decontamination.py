@@ -35,6 +35,7 @@ def sample():
     items = [(i, text(rng.randrange(8, 30))) for i in range(12)] + [(12, items_twice := text(15)), (13, items_twice), (100, "rare pair"), (101, None), (102, "?!")]
     docs = [(i, text(rng.randrange(40))) for i in range(60)]
     docs += [(100 + i, f"{text(9)}, {item} {text(5)}... {item}") for i, (_, item) in enumerate(items)]
+    docs.append((199, " ".join([text(95), items[3][1], text(700), items[5][1], text(3)])))  # windows across pieces
     return docs + [(200, None), (201, ""), (202, "!!! \n"), (203, "A rare, PAIR")], items
 
 
@@ -57,3 +58,10 @@ def test_clean_documents_stay_as_they_are(spark):
     assert {r.doc_id for r in decontamination.without_contaminated(frame, benchmark).collect()} == want
     assert decontamination.contamination(frame.limit(0), benchmark).count() == 0
     assert decontamination.without_contaminated(frame, benchmark.limit(0)).count() == len(docs)
+
+
+def test_long_texts_cost_what_their_length_says(spark):
+    item = " ".join(f"w{i}" for i in range(12))
+    frame = spark.createDataFrame([(1, "a b c d " * 250_000 + item)], "doc_id long, text string")
+    (row,) = decontamination.contamination(frame, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert (row.n_words, row.n_hit, row.item_ids) == (1_000_012, 12, ["7"])
