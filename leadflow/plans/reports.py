@@ -80,6 +80,10 @@ def client_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+#: Characters of a token: 32 bytes as Base64.
+TOKEN_LENGTH = 44
+
+
 def top_clients(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The n client IPs with the most submissions; ties by IP (binary order)."""
     ips = ij.decode_client_ids(spark, tables_dir).filter(F.col("client_ip").isNotNull())
@@ -96,12 +100,15 @@ def stale_token_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
     bad = auth.filter(F.col("auth_result") == "bad_token").select(
         "seq", "client_ip", "auth_token", "received_at"
     )
-    tokens = issued.select(F.col("token").alias("auth_token"), F.col("ip").alias("_ip"), "expires_at")
+    tokens = issued.select(F.col("token").alias("_token"), F.col("ip").alias("_ip"), "expires_at")
     # One join on the presented token text (a hash of ip and client time, so
-    # few issuances share it), then one row per submission.
+    # few issuances share it), then one row per submission. Texts that no token can
+    # have, such as the common "none", get keys of their own.
+    possible = F.length("auth_token") == TOKEN_LENGTH
+    presented = F.when(possible, F.col("auth_token")).otherwise(F.concat(F.lit("no token "), F.col("seq").cast("string")))
     same_ip = F.col("_ip") == F.col("client_ip")
     matches = (
-        bad.join(tokens, "auth_token", "left")
+        bad.withColumn("_token", presented).join(tokens, "_token", "left")
         .groupBy("seq", "client_ip", "received_at")
         .agg(
             F.max(F.when(same_ip & (F.col("expires_at") <= F.col("received_at")), F.col("expires_at"))).alias("_expired_at"),
@@ -148,8 +155,8 @@ def downstream_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivery calls by (status_code, error_kind) with successes and share."""
     recorded = read_table(spark, tables_dir, "delivery_responses")
     accepted = ij.authorized(spark, tables_dir).filter(F.col("auth_result").isin(itk.ACCEPTED))
-    calls = accepted.select("seq").join(recorded, "seq")
-    classified = calls.join(itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES), "seq")
+    results = itk.classify_deliveries(recorded, DEFAULT_SUCCESS_CODES, keep=["status_code", "error_kind"])
+    classified = accepted.select("seq").join(results, "seq")
     groups = classified.groupBy("status_code", "error_kind").agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(F.col("is_success")).alias("successes")
     )
@@ -230,8 +237,9 @@ def invalid_lead_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def leads_by_source_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    routes = _routes(spark, tables_dir, keep=["body"])
-    leads = routes.filter(F.col("route").isin("delivered", "queued"))
-    return leads.groupBy(_day(), lead_source(F.col("body")).alias("source")).agg(
-        F.count(F.lit(1)).alias("leads")
-    )
+    """Leads taken or queued, by day and the source that they name."""
+    # The source is read first, so that no body leaves the scan.
+    posted = read_table(spark, tables_dir, "submissions")
+    sources = posted.select("seq", lead_source(F.col("body")).alias("source")).distinct()
+    leads = _routes(spark, tables_dir).filter(F.col("route").isin("delivered", "queued"))
+    return leads.join(sources, "seq").groupBy(_day(), "source").agg(F.count(F.lit(1)).alias("leads"))
