@@ -35,8 +35,8 @@ TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 CONTEXTS = (4096, 2048, 1024, 512)
 STEP_TOKENS = 1 << 16
-#: A worker stops to remember words when it knows this many (about 20 MB).
-REMEMBERED_WORDS = 100_000
+#: A worker stops to remember words when it knows this many (about 100 MB).
+REMEMBERED_WORDS = 500_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
