@@ -82,9 +82,11 @@ def lost_leads(spark: SparkSession, tables_dir: str) -> DataFrame:
     cause = F.when(F.col("retry_count").isNull(), "unreadable").when(F.col("retry_count") >= MAX_RETRIES, "exhausted")
     given_up = retried.select("seq", cause.alias("cause"), "last_response").where(F.col("cause").isNotNull())
     taken = _calls_made(spark, tables_dir, retried).where("taken > 0")
-    lost = given_up.join(taken, "seq", "left_anti")
+    # Written first, so that Spark knows how few they are before it moves any submissions.
+    lost = persist(given_up.join(taken, "seq", "left_anti"), new_run_dir(spark, "lost-leads"))
     # Repeated submissions are copies; only those of lost leads are compared.
     posted = read_table(spark, tables_dir, "submissions").select("seq", "received_at", "body")
+    posted = posted.join(lost.select("seq"), "seq", "left_semi")
     return posted.join(lost, "seq").distinct().select("seq", "received_at", "cause", "last_response", "body")
 
 

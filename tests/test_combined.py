@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadflow.plans import combined, intake_jobs
+from tests.test_plans import plan
 
 
 def table(tables, name):
@@ -67,6 +68,11 @@ def test_lost_leads(spark, tables, replay):
     assert want and set(got) == want and len(got) == len(want)
 
 
+def test_submissions_stay_in_place_while_lost_leads_are_looked_up(spark, tables):
+    text = plan(combined.lost_leads(spark, tables))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def test_repeat_deliveries(spark, tables, replay):
     rows, answers = replay
     want = {}
