@@ -25,18 +25,20 @@ LEAD_RECEIVED, RETRY_FAILED = 200, 525
 class RecordedIntake:
     """The intake service in retry mode, over recorded downstream calls.
 
-    ``envelopes`` tells which submission a request id stands for. The intake's own
-    call is attempt 1 of a submission, so the first retry is attempt 2. A request
-    whose call wasn't recorded gets no answer.
+    The intake derives request ids from the seqs of submissions. Its own call is
+    attempt 1 of a submission, so the first retry is attempt 2. A request whose call
+    wasn't recorded gets no answer.
     """
 
-    def __init__(self, envelopes: DataFrame, calls: DataFrame):
-        self.requests = envelopes.select("request_id", "seq")
-        self.calls = calls.select(*ANSWER_COLUMNS).distinct()
+    def __init__(self, calls: DataFrame):
+        self.calls = calls.select(*ANSWER_COLUMNS)
 
     def send(self, requests: DataFrame, key: str, body: str) -> DataFrame:
         posted = requests.select(F.col(key).alias("request_id"), (F.col("attempt") + 1).alias("attempt"))
-        made = posted.join(self.requests, "request_id").join(self.calls, ["seq", "attempt"])
+        # Of the recorded calls, only those with an attempt number of this pass have to move.
+        numbers = F.broadcast(posted.select("attempt").distinct())
+        calls = self.calls.join(numbers, "attempt", "left_semi").withColumn("request_id", env.request_id_of("seq"))
+        made = posted.join(calls.repartition("request_id", "attempt").distinct(), ["request_id", "attempt"])
         results = itk.classify_deliveries(made, DEFAULT_SUCCESS_CODES, keep=["request_id"])
         message = F.when(F.col("is_success"), "Lead received").otherwise(F.col("detail"))
         return results.select(
@@ -55,8 +57,8 @@ def intake_with_retries(spark: SparkSession, tables_dir: str, start=REPLAY_NOW)
     """
     run_dir = new_run_dir(spark, "intake-with-retries")
     intake = ij.run_recorded(spark, tables_dir, queue=f"{run_dir}/failure-queue")
-    leads = persist(env.extract_leads(read_queue(spark, intake.queue_path, topic=FAILURE_TOPIC)), f"{run_dir}/leads")
-    endpoint = RecordedIntake(intake.envelopes, read_table(spark, tables_dir, "delivery_calls"))
+    leads = env.extract_leads(read_queue(spark, intake.queue_path, topic=FAILURE_TOPIC))
+    endpoint = RecordedIntake(read_table(spark, tables_dir, "delivery_calls"))
     tracking = settle(leads, new_tracking_store(spark, f"{run_dir}/tracking"), endpoint, start).tracking
     return intake.envelopes.join(tracking, "request_id", "left").select("seq", "retry_count", "last_retry_status", "last_response")
 

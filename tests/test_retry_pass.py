@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from leadflow.plans import retry_jobs
-from leadflow.plans.retry import run_retry_pass
+from leadflow.plans.retry import run_retry_pass, settle
 from leadflow.sources.tables import read_table
 
 
@@ -94,6 +94,19 @@ def test_settled_table_matches_brute_force(spark, tables):
     assert got == want
 
 
+def test_all_passes_read_the_leads_once(spark, tables):
+    _, leads, store = retry_jobs._start_pass(spark, tables, "test-settle")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    done = settle(leads.mapInArrow(count, leads.schema), store, retry_jobs._recorded_endpoint(spark, tables), retry_jobs.REPLAY_NOW)
+    assert done.version > 3 and read.value == leads.count()
+
+
 def test_resubmit_returns_recording(spark, tables, cycle):
     done, _, _, _ = cycle
     got = retry_jobs.resubmit_leads(spark, tables)
