@@ -74,7 +74,7 @@ def _calls_made(spark: SparkSession, tables_dir: str, retried: DataFrame) -> Dat
     first = read_table(spark, tables_dir, "delivery_responses").select("seq", F.lit(1).alias("attempt"), _taken().alias("taken"))
     later = read_table(spark, tables_dir, "delivery_calls").where("attempt > 1").select("seq", "attempt", _taken().alias("taken"))
     last = retried.select("seq", (F.coalesce("retry_count", F.lit(0)) + 1).alias("last"))
-    made = first.unionByName(later).distinct().join(last, "seq").where("attempt <= last")
+    made = first.unionByName(later).repartition("seq").distinct().join(last, "seq").where("attempt <= last")
     return made.groupBy("seq").agg(F.count("*").cast("int").alias("calls"), F.count_if("taken").cast("int").alias("taken"))
 
 

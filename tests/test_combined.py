@@ -82,3 +82,10 @@ def test_repeat_deliveries(spark, tables, replay):
             want[seq] = (len(calls), sum(map(taken, calls)))
     got = combined.repeat_deliveries(spark, tables).collect()
     assert want and {r.seq: (r.calls, r.taken) for r in got} == want and len(got) == len(want)
+
+
+def test_recorded_calls_move_once_to_be_counted(spark, tables):
+    retried = spark.range(5000).selectExpr("id AS seq", "1 AS retry_count")
+    text = plan(combined._calls_made(spark, tables, retried))
+    moves = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(moves) <= 2 and not any("taken" in line for line in moves)
