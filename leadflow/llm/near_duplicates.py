@@ -6,14 +6,16 @@
    minima are bands: sets that agree in a whole band share a bucket. Of each minimum
    only the low ``BITS`` bits are kept, packed into one signature.
 3. In a bucket, signatures are compared by counting equal bit groups, corrected for
-   those that agree by chance. First each set is paired with the most central one;
-   then, once components are known, sets of different components are paired. A
-   large family of copies so gives few pairs, not all of them, and no possible link
-   between components goes unchecked. A large bucket is dealt into blocks of about
-   ``BLOCK_SETS`` sets: each block has its own centre, the centres are paired with the
-   most central of them, and the second search compares block with block.
-4. Pairs are links if their full sets are similar enough. Connected components of the
-   links are the groups of near duplicates.
+   those that agree by chance. First each set is paired with the most central one.
+   Pairs are links if their full sets are similar enough, and links give components.
+   A large bucket is dealt into blocks of about ``BLOCK_SETS`` sets, fewer if they are
+   large: each block has its own centre, and the centres are paired with the most central
+   of them.
+4. Then sets of different components are compared, block with block, so no possible link
+   between them goes unchecked. The full sets of those that may have one are brought
+   together and compared in place. Only links that join components are returned: a large
+   family of copies gives few, however many of its sets are almost similar enough.
+5. Connected components of all links are the groups of near duplicates.
 
 A set pair at the threshold shares no bucket with a chance below 1 in 100,000, and
 is estimated more than ``MARGIN`` too low with a chance below 1 in 100,000 (for
@@ -31,11 +33,12 @@ without doc_id comes after all others of its group.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.llm.components import connected_components
@@ -47,6 +50,7 @@ BITS = 4
 BANDS = 30
 BAND_ROWS = 5
 BLOCK_SETS = 1000
+BLOCK_SHINGLES = 4_000_000
 MARGIN = 0.12
 _MULTIPLIERS = np.random.default_rng(5).integers(1, 2**63, (2, MINIMA), dtype=np.uint64) | np.uint64(1)
 _LOW_BIT_OF_GROUP = np.uint64(0x1111111111111111)
@@ -147,62 +151,105 @@ def pairs_with_centre(rows: dict[str, np.ndarray], least: float) -> Iterator[tup
     yield ids[near], np.full(near.sum(), ids[centre])
 
 
-def pairs_across(rows: dict[str, np.ndarray], least: float) -> Iterator[tuple]:
-    """Sets of different components that may be similar enough.
+def possible_links(rows: dict[str, np.ndarray], least: float) -> Iterator[tuple]:
+    """Every probe with the sets of other components that may be similar enough, as places in ``rows``.
 
-    Every ``probe`` is compared with the other rows. Sets that share several buckets
-    are paired in that of their first common band.
+    Sets that share several buckets are compared in that of their first common band.
     """
-    probes = np.flatnonzero(rows["probe"])
-    other = {name: values[~rows["probe"]] for name, values in rows.items()}
-    for at in probes:
-        own = rows["set_id"][at]
-        near = (other["component"] != rows["component"][at]) & (~other["outside"] | (other["set_id"] < own))
-        near = np.flatnonzero(near & (estimated_similarity(rows["signature"][at], other["signature"]) >= least))
-        near = near[first_common_band(rows["codes"][at], other["codes"][near]) == rows["band"][at]]
+    others = np.flatnonzero(~rows["probe"])
+    outside, set_ids, signatures, codes = (rows[name][others] for name in ("outside", "set_id", "signature", "codes"))
+    for at in np.flatnonzero(rows["probe"]):
+        near = (rows["component"][others] != rows["component"][at]) & (~outside | (set_ids < rows["set_id"][at]))
+        near = np.flatnonzero(near & (estimated_similarity(rows["signature"][at], signatures) >= least))
+        near = near[first_common_band(rows["codes"][at], codes[near]) == rows["band"][at]]
         if len(near):
-            yield other["set_id"][near], np.full(len(near), own)
+            yield at, others[near]
+
+
+def links_across(rows: dict[str, np.ndarray], least: float, percent: int) -> Iterator[tuple]:
+    """Links that join different components, told by the full sets.
+
+    Sets that earlier links have joined are not compared again.
+    """
+    component, set_ids = rows["component"].copy(), rows["set_id"]
+    ends = np.cumsum([len(own) for own in rows["shingles"]])
+    shingles = np.unique(np.concatenate(rows["shingles"]), return_inverse=True)[1]
+    shingles = np.split(shingles, ends[:-1])
+    of_probe = np.zeros(ends[-1], bool)
+    for at, near in possible_links({**rows, "component": component}, least):
+        of_probe[shingles[at]] = True
+        for other in near:
+            if component[other] != component[at]:
+                common = np.count_nonzero(of_probe[shingles[other]])
+                if 100 * common >= percent * (len(shingles[at]) + len(shingles[other]) - common):
+                    component[component == component[other]] = component[at]
+                    yield set_ids[[at]], set_ids[[other]]
+        of_probe[shingles[at]] = False
+
+
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    column = table.column(name)
+    if name in ("signature", "codes"):
+        kind = np.uint64 if name == "signature" else "<u4"
+        size = MINIMA * BITS // 64 if name == "signature" else BANDS
+        return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(-1, size)
+    if name == "shingles":
+        out = np.empty(len(column), object)
+        for k, own in enumerate(column):
+            out[k] = own.values.to_numpy()
+        return out
+    return column.to_numpy()
+
+
+def _whole_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, list[dict[str, np.ndarray]]]]:
+    """Rows sorted by ``part``, as tables of whole parts and as the columns of each part."""
+    held = None
+    for batch in _with_end(batches):
+        if batch is not None:
+            table = pa.Table.from_batches([batch])
+            held = table if held is None else pa.concat_tables([held, table])
+        if held is None or not held.num_rows:
+            continue
+        parts = held.column("part").to_numpy()
+        bounds = np.r_[np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]), len(parts)]
+        if batch is not None:  # the last part may go on in the next batch
+            bounds = bounds[:-1]
+        whole = held.slice(0, bounds[-1])
+        if whole.num_rows:
+            rows = {name: _column(whole, name) for name in whole.column_names}
+            yield whole, [{name: values[low:high] for name, values in rows.items()} for low, high in zip(bounds[:-1], bounds[1:])]
+        held = held.slice(bounds[-1])
+
+
+def _by_part(dealt: DataFrame) -> DataFrame:
+    return dealt.repartition("part").sortWithinPartitions("part")
 
 
 def bucket_pairs(dealt: DataFrame, pair: Callable, least: float) -> DataFrame:
     """Pairs (a, b) of sets that ``pair`` finds among the rows of each ``part``."""
 
     def search(batches):
-        held = None
-        for batch in _with_end(batches):
-            if batch is not None:
-                table = pa.Table.from_batches([batch])
-                held = table if held is None else pa.concat_tables([held, table])
-            if held is None or not held.num_rows:
-                continue
-            parts = held.column("part").to_numpy()
-            bounds = np.r_[np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]), len(parts)]
-            if batch is not None:  # the last part may go on in the next batch
-                bounds = bounds[:-1]
-            whole = held.slice(0, bounds[-1])
-            rows = {}
-            for name in whole.column_names:
-                if name in ("signature", "codes"):
-                    kind = np.uint64 if name == "signature" else "<u4"
-                    size = MINIMA * BITS // 64 if name == "signature" else BANDS
-                    rows[name] = np.frombuffer(b"".join(whole.column(name).to_pylist()), kind).reshape(-1, size)
-                else:
-                    rows[name] = whole.column(name).to_numpy()
-            found = [
-                pairs
-                for low, high in zip(bounds[:-1], bounds[1:])
-                for pairs in pair({name: values[low:high] for name, values in rows.items()}, least)
-            ]
-            held = held.slice(bounds[-1])
+        for _, parts in _whole_parts(batches):
+            found = [pairs for rows in parts for pairs in pair(rows, least)]
             if found:
                 a, b = map(np.concatenate, zip(*found))
                 yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return dealt.repartition("part").sortWithinPartitions("part").mapInArrow(search, "a long, b long").distinct()
+    return _by_part(dealt).mapInArrow(search, "a long, b long").distinct()
 
 
-def _blocks(n_sets: str) -> Column:
-    return F.ceil(F.col(n_sets) / BLOCK_SETS).cast("int")
+def with_possible_links(dealt: DataFrame, least: float) -> DataFrame:
+    """The rows of each ``part`` that may have a link to another component."""
+
+    def choose(batches):
+        for whole, parts in _whole_parts(batches):
+            chosen = [np.zeros(len(rows["part"]), bool) for rows in parts]
+            for rows, of_part in zip(parts, chosen):
+                for at, near in possible_links(rows, least):
+                    of_part[at] = of_part[near] = True
+            yield from whole.filter(pa.array(np.concatenate(chosen))).to_batches()
+
+    return _by_part(dealt).mapInArrow(choose, dealt.schema)
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
@@ -211,16 +258,18 @@ def in_blocks(members: DataFrame) -> DataFrame:
 
 
 def block_against_block(placed: DataFrame) -> DataFrame:
-    """Sets of buckets with several components, for ``pairs_across``.
+    """Sets of buckets with several components, for ``possible_links``.
 
     Probes are the sets outside a bucket's largest component. Each block of them meets
     each block of the whole bucket in one part.
     """
     counted = placed.groupBy("key", "blocks", "component").agg(F.count("*").alias("n"))
-    largest = counted.groupBy("key", "blocks").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), (F.sum("n") - F.max("n")).alias("n_outside"))
-    largest = largest.where("n_outside > 0").select(
-        "key", "largest", _blocks("n_outside").alias("probe_blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    largest = counted.groupBy("key", "blocks").agg(
+        F.max_by("component", F.struct("n", "component")).alias("largest"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("n_outside")
     )
+    probe_blocks = F.ceil(F.col("n_outside") * F.col("blocks") / F.col("n")).cast("int").alias("probe_blocks")
+    block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    largest = largest.where("n_outside > 0").select("key", "largest", probe_blocks, block)
     mixed = placed.join(largest, ["key", "block"]).withColumn("outside", F.col("component") != F.col("largest"))
     columns = ["band", "set_id", "component", "outside", "signature", "codes"]
     every = F.explode(F.sequence(F.lit(0), F.col("probe_blocks") - 1)).alias("against")
@@ -243,14 +292,38 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(100 * common >= percent * union).select("a", "b")
 
 
+def links_between_components(placed: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all components with similar sets.
+
+    ``placed`` has the sets of each bucket with their component, ``full`` their shingles.
+    """
+    least = percent / 100 - MARGIN
+    possible = with_possible_links(block_against_block(placed), least)
+    return bucket_pairs(possible.join(full, "set_id"), partial(links_across, percent=percent), least)
+
+
 def _in_buckets(sets: DataFrame) -> DataFrame:
     """The sets of every bucket that has several, with the block each is dealt to."""
-    keyed = sets.select("set_id", F.posexplode("bands").alias("band", "key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key", _blocks("n").alias("blocks"))
+    keyed = sets.select("set_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_SETS, F.col("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("n_shingles")).where("n > 1").select("key", blocks)
+    keyed = keyed.drop("n_shingles")
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int").alias("block")
     return keyed.join(shared, "key").select("*", block).join(sets.select("set_id", "signature", "codes"), "set_id")
 
 
+def full_sets(texts: DataFrame, width: int) -> DataFrame:
+    """set_id and shingles of texts with a set_id."""
+
+    def shingles(batches):
+        for part in slices(batches):
+            flat, sizes = shingle_sets(part.column("text"), width)
+            offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+            yield pa.record_batch([part.column("set_id"), pa.ListArray.from_arrays(offsets, pa.array(flat.view(np.int64)))], ["set_id", "shingles"])
+
+    return texts.mapInArrow(shingles, "set_id long, shingles array<long>")
+
+
 def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """doc_id, text_hash, n_shingles, component_id and kept of every row."""
     spark = docs.sparkSession
@@ -266,15 +339,9 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = save(_in_buckets(sets), "buckets")
     compared = sets.join(members.select("set_id").distinct(), "set_id").select("set_id", "first.doc_id", "first.text_hash")
 
-    def shingles(batches):
-        for part in slices(batches):
-            flat, sizes = shingle_sets(part.column("text"), width)
-            offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-            yield pa.record_batch([part.column("set_id"), pa.ListArray.from_arrays(offsets, pa.array(flat.view(np.int64)))], ["set_id", "shingles"])
-
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text", F.xxhash64("text").alias("own_hash"))
     texts = texts.join(compared, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("own_hash") == F.col("text_hash"))).select("set_id", "text")
-    full = save(texts.mapInArrow(shingles, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "shingles")
+    full = save(full_sets(texts, width).dropDuplicates(["set_id"]), "shingles")
 
     least = percent / 100 - MARGIN
     near = save(bucket_pairs(in_blocks(members), pairs_with_centre, least), "pairs")
@@ -284,8 +351,7 @@ def _grouped(docs: DataFrame, width: int, percent: int) -> DataFrame:
     links = save(confirmed(near, full, percent), "links")
     known = connected_components(links).select(F.col("node").alias("set_id"), "component")
     placed = members.join(known, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    more = confirmed(bucket_pairs(block_against_block(placed), pairs_across, least), full, percent)
-    components = connected_components(links.union(more))
+    components = connected_components(links.union(links_between_components(placed, full, percent)))
 
     of_set = sets.join(components, F.col("set_id") == F.col("node"), "left").select(
         *identity, F.col("first.row").alias("first_row"), "set_id", F.coalesce("component", "set_id").alias("component")
