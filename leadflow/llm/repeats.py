@@ -11,7 +11,9 @@ work is that of a suffix tree built part by part:
    words, and so on up to the whole window. One pass counts hashed prefixes.
 2. Each group is sorted, which puts the leaves below each internal node of depth
    ``width`` side by side. Such a node is a repeat; its smallest doc_id keeps it.
-3. The repeats of a document, joined where they overlap, are its removed words.
+3. The repeats found in a group travel packed, many documents to a row, so the number of
+   rows doesn't grow with the groups that a document has suffixes in. Where all repeats of
+   a document meet, consecutive ones become passages: its removed words.
 
 A passage that a large part of the corpus shares can't be split by any prefix. It is
 thinned before the shuffle instead: of the documents that a task reads together,
@@ -48,6 +50,8 @@ PREFIX_WORDS = (1, 2, 4)
 PREFIX_CELLS = 4096
 #: Suffixes that a group should hold; about 40 bytes each while it is sorted.
 GROUP_SUFFIXES = 1_500_000
+#: Groups whose repeats meet in one place; often few of their suffixes are repeats.
+GROUPS_TOGETHER = 4
 #: Documents that a task compares among themselves before the shuffle.
 _SLICES_TOGETHER = 4
 
@@ -93,6 +97,25 @@ def _row(part: int, doc_ids: np.ndarray, positions: np.ndarray, hashes: np.ndarr
     return part, pack(doc_ids[first], 8), pack(counts, 4), pack(steps, 4), None if hashes is None else pack(hashes, 7)
 
 
+def _rows(parts: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray, hashes: np.ndarray | None = None) -> list[tuple]:
+    """Suffixes in (document, position) order as one row for each part."""
+    order = np.argsort(parts, kind="stable")
+    parts, doc_ids, positions = parts[order], doc_ids[order], positions[order]
+    hashes = None if hashes is None else hashes[order]
+    bounds = np.r_[0, np.flatnonzero(parts[1:] != parts[:-1]) + 1, len(parts)]
+    return [
+        _row(int(parts[low]), doc_ids[low:high], positions[low:high], None if hashes is None else hashes[low:high])
+        for low, high in zip(bounds[:-1], bounds[1:])
+        if high > low
+    ]
+
+
+def _columns(rows: list[tuple]) -> dict[str, pa.Array]:
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    names = [field.split()[0] for field in SUFFIXES.split(", ")]
+    return {name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(zip(names, kinds))}
+
+
 def _suffixes(doc_ids: bytes, counts: bytes, positions: bytes) -> tuple[np.ndarray, np.ndarray]:
     counts, steps = unpack(counts, 4), unpack(positions, 4)
     ends = np.cumsum(counts)
@@ -115,11 +138,6 @@ def _repeated(hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
 def _split(docs: DataFrame, width: int, n_groups: int, crowded: np.ndarray) -> DataFrame:
     """Rows of suffixes by group, and rows without hashes: repeats already found."""
 
-    def emit(rows):
-        kinds = [pa.int32(), *[pa.binary()] * 4]
-        names = [field.split()[0] for field in SUFFIXES.split(", ")]
-        return pa.record_batch([pa.array(c, kind) for c, kind in zip(zip(*rows), kinds)], names)
-
     def compare(held):
         hashes, parts, doc_ids, positions = map(np.concatenate, zip(*held))
         order = np.lexsort((positions, doc_ids))
@@ -129,15 +147,8 @@ def _split(docs: DataFrame, width: int, n_groups: int, crowded: np.ndarray) -> D
         if found.any():
             # Found repeats go along to the group of their first document.
             rows.append(_row(int(doc_ids[found][0] % n_groups), doc_ids[found], positions[found], None))
-        by_part = np.argsort(parts[~found], kind="stable")
-        hashes, parts, doc_ids, positions = (x[~found][by_part] for x in (hashes, parts, doc_ids, positions))
-        bounds = np.searchsorted(parts, np.arange(n_groups + 1)) if n_groups < len(parts) else None
-        if bounds is None:
-            bounds = np.r_[np.flatnonzero(np.r_[True, parts[1:] != parts[:-1]]), len(parts)]
-        for low, high in zip(bounds[:-1], bounds[1:]):
-            if high > low:
-                rows.append(_row(int(parts[low]), doc_ids[low:high], positions[low:high], hashes[low:high]))
-        return emit(rows)
+        rows += _rows(parts[~found], doc_ids[~found], positions[~found], hashes[~found])
+        return pa.record_batch(_columns(rows))
 
     def split(batches):
         held = []
@@ -167,11 +178,16 @@ def _split(docs: DataFrame, width: int, n_groups: int, crowded: np.ndarray) -> D
     return docs.mapInArrow(split, SUFFIXES)
 
 
-def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """doc_id (or its stand-in) and packed positions of windows that an earlier document has."""
+def repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """One row for each document with windows that an earlier one has.
+
+    doc_id is the document's, or what stands in for it. ``passages`` has the first and
+    the last position of each run of such windows, as pairs of 32-bit integers.
+    """
     docs = docs.select(_order_id().alias("doc_id"), "text")
     counts = prefix_counts(docs, width)
     n_groups = max(1, -(-int(counts[0].sum()) // GROUP_SUFFIXES))
+    n_homes = -(-n_groups // GROUPS_TOGETHER)
 
     def find(table: pa.Table) -> pa.Table:
         doc_ids, positions, hashes, found = [], [], [], []
@@ -187,14 +203,26 @@ def repeated_windows(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             repeated = _repeated(hashes, doc_ids)
             found.append((doc_ids[repeated], positions[repeated]))
         doc_ids, positions = map(np.concatenate, zip(*found))
-        order = np.argsort(doc_ids, kind="stable")
-        doc_ids, positions = doc_ids[order], positions[order].astype("<i4")
-        first = np.flatnonzero(np.r_[True, doc_ids[1:] != doc_ids[:-1]]) if len(doc_ids) else np.empty(0, np.int64)
-        blobs = [positions[low:high].tobytes() for low, high in zip(first, np.r_[first[1:], len(doc_ids)])]
-        return pa.table({"doc_id": pa.array(doc_ids[first], pa.int64()), "windows": pa.array(blobs, pa.binary())})
+        order = np.lexsort((positions, doc_ids))
+        doc_ids, positions = doc_ids[order], positions[order]
+        homes = (mix(doc_ids.view(np.uint64)) % np.uint64(n_homes)).astype(np.int32)
+        return pa.table(_columns(_rows(homes, doc_ids, positions)))
+
+    def join(table: pa.Table) -> pa.Table:
+        found = [_suffixes(row["doc_ids"], row["counts"], row["positions"]) for row in table.to_pylist()]
+        doc_ids, positions = map(np.concatenate, zip(*found))
+        order = np.lexsort((positions, doc_ids))
+        doc_ids, positions = doc_ids[order], positions[order]
+        other = np.r_[True, doc_ids[1:] != doc_ids[:-1]]
+        starts = np.flatnonzero(other | np.r_[True, positions[1:] > positions[:-1] + 1])
+        passages = np.stack([positions[starts], positions[np.r_[starts[1:], len(positions)] - 1]], axis=1).astype("<i4")
+        first = np.flatnonzero(other[starts])
+        blobs = [passages[low:high].tobytes() for low, high in zip(first, np.r_[first[1:], len(starts)])]
+        return pa.table({"doc_id": pa.array(doc_ids[starts[first]]), "passages": pa.array(blobs, pa.binary())})
 
     suffixes = _split(docs, width, n_groups, counts > GROUP_SUFFIXES // 4)
-    return suffixes.groupBy("part").applyInArrow(find, "doc_id long, windows binary")
+    found = suffixes.groupBy("part").applyInArrow(find, SUFFIXES).drop("hashes")
+    return found.groupBy("part").applyInArrow(join, "doc_id long, passages binary")
 
 
 def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, with_rows: bool = False) -> DataFrame:
@@ -207,18 +235,20 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS, with_rows: bool =
     extra = ["text", "row"] if with_rows else []
     row = F.struct(*(name for name in docs.columns if name != "text")).alias("row")
     docs = docs.select(F.col("doc_id").cast("long"), "text", *([row] if with_rows else []))
-    found = repeated_windows(docs, width).groupBy(F.col("doc_id").alias("order_id")).agg(F.collect_list("windows").alias("windows"))
+    found = repeated_passages(docs, width).withColumnRenamed("doc_id", "order_id")
 
     def cut(batches):
         for part in slices(batches):
             n_words, n_removed, texts = [], [], []
-            for text, windows in zip(part.column("text").to_pylist(), part.column("windows").to_pylist()):
+            for text, passages in zip(part.column("text").to_pylist(), part.column("passages").to_pylist()):
                 words = (text or "").encode().split()  # at ASCII white space
                 n_words.append(len(words))
-                if windows:
-                    starts = np.frombuffer(b"".join(windows), "<i4")
-                    starts = starts[starts <= len(words) - width]
-                    edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(starts + width, minlength=len(words) + 1)
+                if passages:
+                    starts, ends = np.frombuffer(passages, "<i4").reshape(-1, 2).T
+                    last = len(words) - width  # another text with this doc_id may be longer
+                    ends = np.minimum(ends, last)[starts <= last] + width
+                    starts = starts[starts <= last]
+                    edges = np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1)
                     kept = np.cumsum(edges)[: len(words)] == 0
                     words = [word for word, stays in zip(words, kept) if stays]
                 n_removed.append(n_words[-1] - len(words))

@@ -1,6 +1,7 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from leadflow.llm import repeats
@@ -58,3 +59,11 @@ def test_documents_without_id_come_last(spark):
     got = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     want = [(None, 21, 20, "a"), (7, 21, 0, f"{passage} b"), (None, 2, 0, "c d"), (None, 0, 0, "")]
     assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
+def test_one_row_for_each_document_however_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "GROUP_SUFFIXES", 100)
+    passage = [str(k) for k in range(200)]
+    docs = [(i, " ".join([f"own{i}"] * i + passage)) for i in range(20)]
+    found = repeats.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string").repartition(4)).collect()
+    assert sorted((r.doc_id, *np.frombuffer(r.passages, "<i4")) for r in found) == [(i, i, i + 187) for i in range(1, 20)]
